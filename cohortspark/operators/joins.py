@@ -1,0 +1,29 @@
+"""Join helpers: broadcasting only behind a size check."""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+log = logging.getLogger("cohortspark")
+
+# Code tables (test codes, code sets, definitions, prefix mappings) are a few
+# hundred rows; this bound leaves room for real vocabularies while keeping a
+# broadcast far below executor memory.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, what: str = "table") -> DataFrame:
+    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows of the (small) table.  A larger
+    table is returned unmarked, and Spark plans an ordinary shuffle join or
+    decides at run time with adaptive execution.
+    """
+    n = df.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return F.broadcast(df)
+    log.warning("%s has more than %d rows; joining it without a broadcast", what, max_rows)
+    return df
