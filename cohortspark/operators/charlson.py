@@ -98,21 +98,22 @@ def match_codes(codes: DataFrame, mapping: DataFrame, keys=()) -> DataFrame:
 
     ``codes`` holds non-null ``dx`` and any grouping ``keys``.  Codes with no
     matching prefix drop out.  Returns keys, dx, priority, category, score.
+    The winning priority is an integer minimum (a hash aggregate); its
+    category and score are then looked up in the broadcast mapping.
     """
     keys = list(keys)
-    prefixes = bounded_broadcast(
+    rows = bounded_broadcast(
         mapping.select(F.col("dx_clean").alias("_prefix"), "priority", "category", "score"),
         what="Charlson mapping",
     )
-    best = F.min(F.struct("priority", "category", "score")).alias("_m")
-    return (
+    best = (
         _prefixes(codes.select(*keys, "dx"))
-        .join(prefixes, "_prefix")
+        .join(rows.select("_prefix", "priority"), "_prefix")
         .groupBy(*keys, "dx")
-        .agg(best)
-        .select(*keys, "dx", F.col("_m.priority").alias("priority"), F.col("_m.category").alias("category"),
-                F.col("_m.score").alias("score"))
+        .agg(F.min("priority").alias("priority"))
     )
+    by_priority = rows.select("priority", "category", "score").dropDuplicates(["priority"])
+    return best.join(F.broadcast(by_priority), "priority").select(*keys, "dx", "priority", "category", "score")
 
 
 def prefix_match(diagnosis: DataFrame, mapping: DataFrame) -> DataFrame:

@@ -15,6 +15,11 @@ log = logging.getLogger("cohortspark")
 MAX_BROADCAST_ROWS = 200_000
 
 
+# Outcome of earlier size checks, by the semantic hash of the checked plan, so
+# one session checks each code table once.
+_checked: dict[tuple[int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, what: str = "table") -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
@@ -22,8 +27,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, what: s
     table is returned unmarked, and Spark plans an ordinary shuffle join or
     decides at run time with adaptive execution.
     """
-    n = df.limit(max_rows + 1).count()
-    if n <= max_rows:
+    key = (df.semanticHash(), max_rows)
+    small = _checked.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _checked[key] = small
+    if small:
         return F.broadcast(df)
     log.warning("%s has more than %d rows; joining it without a broadcast", what, max_rows)
     return df

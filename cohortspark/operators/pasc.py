@@ -15,6 +15,7 @@ every later aggregation keyed by patient reuses that partitioning.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,6 +90,32 @@ def first_offsets(windowed: DataFrame) -> DataFrame:
     )
 
 
+def first_offsets_by_window(offsets: DataFrame, windows: dict[str, PascWindow]) -> DataFrame:
+    """First offset and date per patient and category under several windows at once.
+
+    One pass and one shuffle produce ``<name>_min_days`` and
+    ``<name>_first_date`` for each named window (null when no diagnosis of
+    the category remains under that window).
+    """
+    d = F.col("days_from_index")
+    aggs = []
+    for name, window in windows.items():
+        keep = window.keeps(d)
+        aggs.append(F.min(F.when(keep, d)).alias(f"{name}_min_days"))
+        aggs.append(F.min(F.when(keep, F.col("admit_date"))).alias(f"{name}_first_date"))
+    return offsets.filter(
+        reduce(lambda a, b: a | b, [w.keeps(d) for w in windows.values()])
+    ).groupBy(*PATIENT_KEY, "syn_pt_id", "ccsr_category").agg(*aggs)
+
+
+def window_view(combined: DataFrame, name: str) -> DataFrame:
+    """The long form of one window from ``first_offsets_by_window``."""
+    return combined.filter(F.col(f"{name}_min_days").isNotNull()).select(
+        *PATIENT_KEY, "syn_pt_id", "ccsr_category",
+        F.col(f"{name}_min_days").alias("min_days"), F.col(f"{name}_first_date").alias("first_date"),
+    )
+
+
 def category_offsets(
     diagnosis: DataFrame, index: DataFrame, definition: DataFrame, window: PascWindow, end=None
 ) -> DataFrame:

@@ -126,12 +126,14 @@ class Study:
             ),
         )
 
+    def _long_both(self) -> DataFrame:
+        """Both PASC windows from one pass over the coded diagnoses."""
+        windows = {"current": self.params.current_window, "legacy": self.params.legacy_window}
+        return self._once("long_both", lambda: pasc.first_offsets_by_window(self._coded(), windows))
+
     def pasc_long(self, legacy: bool) -> DataFrame:
-        window = self.params.legacy_window if legacy else self.params.current_window
-        return self._once(
-            f"long_{legacy}",
-            lambda: pasc.first_offsets(pasc.windowed_diagnoses(self._coded(), window)).select(*pasc.LONG_COLUMNS),
-        )
+        """(patient, category, min_days, first_date) under the legacy or current window."""
+        return pasc.window_view(self._long_both(), "legacy" if legacy else "current")
 
     def pasc_window_rows(self) -> DataFrame:
         return pasc.windowed_diagnoses(self._coded(), self.params.current_window)
