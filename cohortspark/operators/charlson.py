@@ -126,13 +126,18 @@ def pre_index_codes(diagnosis: DataFrame, index: DataFrame) -> DataFrame:
     """Distinct codes of each index patient on or before the index date, no look-back limit."""
     require_columns(diagnosis, ["site", "patid", "dx", "admit_date"], "diagnosis")
     idx = index.select(*PATIENT_KEY, "syn_pt_id", "index_date")
-    return (
+    # A code counts when its first date is on or before the index date, so each
+    # (patient, code) is reduced to its first date before the patient join: the
+    # reduction combines map-side and bounds every patient by its distinct codes.
+    first_seen = (
         diagnosis.filter(F.col("patid").isNotNull() & F.col("dx").isNotNull() & F.col("admit_date").isNotNull())
-        .select(*PATIENT_KEY, "dx", "admit_date")
-        .join(idx, PATIENT_KEY)
-        .filter(F.col("admit_date") <= F.col("index_date"))
+        .groupBy(*PATIENT_KEY, "dx")
+        .agg(F.min("admit_date").alias("first_date"))
+    )
+    return (
+        first_seen.join(idx, PATIENT_KEY)
+        .filter(F.col("first_date") <= F.col("index_date"))
         .select(*PATIENT_KEY, "syn_pt_id", "dx")
-        .distinct()
     )
 
 

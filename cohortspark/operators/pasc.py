@@ -55,19 +55,26 @@ def definition_codes(definition: DataFrame, category: str = "ccsr_category") ->
     return definition.select("i10_code", F.col(category).alias("ccsr_category")).distinct()
 
 
-def coded_diagnoses(diagnosis: DataFrame, definition: DataFrame, end=None, category: str = "ccsr_category") -> DataFrame:
+def coded_diagnoses(diagnosis: DataFrame, definition: DataFrame, end=None, category: str = "ccsr_category",
+                    dedupe: bool = True) -> DataFrame:
     """Dated diagnoses whose code exactly equals a definition code, one row per category.
 
     ``end`` cuts diagnoses after the study end; earlier history is kept.
+    ``dedupe`` collapses repeats before any shuffle by patient (batch jobs);
+    a stream leaves it off, since its keyed minimum already ignores repeats.
     """
     require_columns(diagnosis, ["site", "patid", "dx", "admit_date"], "diagnosis")
     dx = diagnosis.filter(F.col("patid").isNotNull() & F.col("admit_date").isNotNull())
     if end is not None:
         dx = dx.filter(F.col("admit_date") <= F.lit(as_date(end)))
     codes = bounded_broadcast(definition_codes(definition, category), what="PASC definition")
-    return dx.join(codes, F.col("dx") == F.col("i10_code")).select(
+    # Distinct before any shuffle by patient: repeats collapse map-side, and even
+    # a patient holding a large share of all rows reaches the patient join as at
+    # most (codes x days) rows, spread over tasks by code and date.
+    coded = dx.join(codes, F.col("dx") == F.col("i10_code")).select(
         "site", "patid", "dx", "admit_date", "ccsr_category"
     )
+    return coded.distinct() if dedupe else coded
 
 
 def with_offsets(rows: DataFrame, index: DataFrame) -> DataFrame:

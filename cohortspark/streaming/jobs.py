@@ -184,7 +184,7 @@ def upkeep_onsets(diagnosis: DataFrame, index: DataFrame, definition: DataFrame,
     writes a tombstone for pairs a late, earlier diagnosis disqualified.
     """
     spark = diagnosis.sparkSession
-    coded = pasc.coded_diagnoses(diagnosis, definition, params.end)
+    coded = pasc.coded_diagnoses(diagnosis, definition, params.end, dedupe=False)
     windowed = pasc.windowed_diagnoses(pasc.with_offsets(coded, index), params.current_window)
     firsts = pasc.first_offsets(windowed)
 
