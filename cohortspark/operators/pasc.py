@@ -199,8 +199,20 @@ def first_category_date(long_form: DataFrame) -> DataFrame:
     ).select(*PATIENT_KEY, "syn_pt_id", F.col("_m.d").alias("first_date"), F.col("_m.c").alias("ccsr_category"))
 
 
+def definition_categories(definition: DataFrame, limit: int = 10_000) -> list[str]:
+    """Sorted category names of a loaded definition (a small code table)."""
+    rows = definition.select("ccsr_category").distinct().orderBy("ccsr_category").limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"definition has more than {limit} categories; use the long form")
+    return [r.ccsr_category for r in rows]
+
+
 def wide_matrix(long_form: DataFrame, value: str, categories: list[str]) -> DataFrame:
-    """Patient-by-category matrix of ``value`` with a stable, explicit column list."""
+    """Patient-by-category matrix of ``value`` with a stable, explicit column list.
+
+    The explicit list spares Spark the extra job that discovers pivot values
+    and keeps the schema fixed.
+    """
     return long_form.groupBy("syn_pt_id").pivot("ccsr_category", categories).agg(F.min(value))
 
 

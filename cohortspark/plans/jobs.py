@@ -195,6 +195,18 @@ def pasc_first_category_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return pasc.first_category_date(long_form).select("syn_pt_id", "first_date", "ccsr_category")
 
 
+def pasc_category_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legacy window as a wide patient-by-category matrix of smallest offsets.
+
+    One column per category of the definition, in sorted order, so the schema
+    does not depend on which categories the data happens to contain; a null
+    cell means the category was not seen.
+    """
+    study = _study(spark, data_dir)
+    categories = pasc.definition_categories(study.definition())
+    return pasc.wide_matrix(study.pasc_long(legacy=True), "min_days", categories)
+
+
 def pasc_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legacy status per patient and category: 1 new, -1 pre-existing, 0 neither."""
     return _study(spark, data_dir).pasc_status().select("syn_pt_id", "ccsr_category", "status")
