@@ -25,44 +25,46 @@ def table_quality(table: DataFrame, name: str, demographic: DataFrame) -> DataFr
     """Repeated rows, missing keys, unknown patients and unusable dates per site.
 
     Rows sharing an id are copies of one another, so distinct rows are counted
-    as distinct ids.  Unknown patients are found on per-patient row counts
-    (a map-side-combined aggregate) rather than on raw rows, so the join with
-    the demographic keys moves one row per patient, not one per event.
+    as distinct ids.  One scan, reduced in three combinable steps: per row id
+    (copies collapse map-side, and a patient with very many rows is spread by
+    id), per patient (where the join with the demographic keys moves one row
+    per patient), and per site.
     """
     row_id, date_col = EVENT_TABLES[name]
     raw_date = F.col(date_col)
     if name == "prescribing" and dict(table.dtypes)[date_col] == "string":
-        null_date = raw_date.isNull()
         bad_date = raw_date.isNotNull() & parse_date_text(raw_date).isNull()
     else:
-        null_date = raw_date.isNull()
         bad_date = F.lit(False)
-    main = table.groupBy("site").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(row_id).alias("_n_ids"),
-        _count_if(F.col(row_id).isNull()).alias("_n_null_ids"),
-        _count_if(F.col("patid").isNull()).alias("n_null_patid"),
-        _count_if(null_date).alias("n_null_date"),
-        _count_if(bad_date).alias("n_bad_date"),
+    per_id = table.groupBy("site", "patid", row_id).agg(
+        F.count(F.lit(1)).alias("copies"),
+        _count_if(raw_date.isNull()).alias("null_date"),
+        _count_if(bad_date).alias("bad_date"),
     )
-    known = demographic.filter(F.col("patid").isNotNull()).select(*PATIENT_KEY).distinct()
-    unknown = (
-        table.filter(F.col("patid").isNotNull())
-        .groupBy(*PATIENT_KEY)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .join(known, PATIENT_KEY, "left_anti")
-        .groupBy("site")
-        .agg(F.sum("n").cast("long").alias("n_unknown_patient"))
+    per_patient = per_id.groupBy("site", "patid").agg(
+        F.sum("copies").alias("n_rows"),
+        # rows with a null id cannot be told apart, so each counts as distinct
+        F.sum(F.when(F.col(row_id).isNull(), F.col("copies")).otherwise(1)).alias("n_distinct"),
+        F.sum("null_date").alias("n_null_date"),
+        F.sum("bad_date").alias("n_bad_date"),
     )
-    # Null ids cannot be told apart from each other; count them as distinct rows.
-    n_distinct = F.col("_n_ids") + F.col("_n_null_ids")
-    return main.join(unknown, "site", "left").select(
+    known = demographic.filter(F.col("patid").isNotNull()).select(*PATIENT_KEY).distinct().withColumn("_known", F.lit(True))
+    flagged = per_patient.join(known, PATIENT_KEY, "left")
+    return flagged.groupBy("site").agg(
+        F.sum("n_rows").cast("long").alias("n_rows"),
+        F.sum("n_distinct").cast("long").alias("_n_distinct"),
+        F.sum(F.when(F.col("patid").isNull(), F.col("n_rows")).otherwise(0)).cast("long").alias("n_null_patid"),
+        F.sum(F.when(F.col("patid").isNotNull() & F.col("_known").isNull(), F.col("n_rows")).otherwise(0))
+        .cast("long").alias("n_unknown_patient"),
+        F.sum("n_null_date").cast("long").alias("n_null_date"),
+        F.sum("n_bad_date").cast("long").alias("n_bad_date"),
+    ).select(
         "site",
         F.lit(name).alias("tbl"),
         "n_rows",
-        (F.col("n_rows") - n_distinct).cast("long").alias("n_repeated"),
+        (F.col("n_rows") - F.col("_n_distinct")).cast("long").alias("n_repeated"),
         "n_null_patid",
-        F.coalesce("n_unknown_patient", F.lit(0)).cast("long").alias("n_unknown_patient"),
+        "n_unknown_patient",
         "n_null_date",
         "n_bad_date",
     )

@@ -172,6 +172,24 @@ def pasc_definition(spark: SparkSession, data_dir: str) -> DataFrame:
     return codesets.pasc_definition(Tables(spark, data_dir).pasc_definition, stringent_only=True)
 
 
+def pasc_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated diagnoses of known patients whose code exactly equals a stringent definition code.
+
+    One row per category: a code listed in two categories yields two rows; repeats are kept.
+    """
+    study = _study(spark, data_dir)
+    rows = pasc.coded_diagnoses(study.tables.diagnosis, study.definition(), dedupe=False)
+    return rows.select("site", synthetic_patient_id().alias("syn_pt_id"), "admit_date", "dx", "ccsr_category")
+
+
+def pasc_subphenotype(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legacy rules: each index patient's earliest new category, its day and band; others absent."""
+    pts = _study(spark, data_dir).pasc_patients()
+    return pts.filter(F.col("subphenotype_name").isNotNull()).select(
+        "syn_pt_id", "subphenotype_name", "subphenotype_days", "subphenotype_interval"
+    )
+
+
 def pasc_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current rules: new categories first seen 31..180 days after the index date."""
     return _study(spark, data_dir).pasc_all().select(
