@@ -121,9 +121,15 @@ def race_ethnicity(ethnicity="hispanic", race="race") -> Column:
     )
 
 
-def age_years(birth_date="birth_date", as_of="as_of") -> Column:
-    """Fractional age in mean Gregorian years; ``as_of`` is a column name, Column or date."""
-    if isinstance(as_of, Column):
+def age_years(birth_date="birth_date", as_of=None) -> Column:
+    """Fractional age in mean Gregorian years.
+
+    ``as_of`` is a column name, a Column, a date, or None for today; a fixed
+    date makes results repeatable.
+    """
+    if as_of is None:
+        ref = F.current_date()
+    elif isinstance(as_of, Column):
         ref = as_of
     elif isinstance(as_of, str) and not as_of[:1].isdigit():
         ref = F.col(as_of)

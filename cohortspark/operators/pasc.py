@@ -85,6 +85,20 @@ def with_offsets(rows: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
+def offsets_from(rows: DataFrame, index: DataFrame | None = None) -> DataFrame:
+    """Signed day offsets from the index date, from an index table or a ready column.
+
+    Give either ``index`` (joined by patient) or rows that already carry
+    ``index_to_admit`` (positive before the index date), never both.
+    """
+    has_column = "index_to_admit" in rows.columns
+    if (index is None) == (not has_column):
+        raise ValueError("give either an index table or rows with index_to_admit, not both or neither")
+    if index is not None:
+        return with_offsets(rows, index)
+    return rows.withColumn("days_from_index", (-F.col("index_to_admit")).cast("int"))
+
+
 def windowed_diagnoses(offsets: DataFrame, window: PascWindow) -> DataFrame:
     return offsets.filter(window.keeps(F.col("days_from_index")))
 

@@ -9,8 +9,6 @@ table.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +21,6 @@ from ..sources import codesets
 from ..sources.tables import Tables
 from .study import Study, StudyParams
 
-log = logging.getLogger("cohortspark")
-
 PARAMS = StudyParams()
 
 INDEX_COLUMNS = cohort.INDEX_COLUMNS

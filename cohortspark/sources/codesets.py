@@ -7,11 +7,35 @@ loaders live with the scoring in ``operators.charlson``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .schema import require_columns
 
+# Byte-order mark that spreadsheet exports put before the first header name.
+BOM = "\ufeff"
+
+
+def read_export(spark: SparkSession, path: str, types: dict[str, str] | None = None) -> DataFrame:
+    """Read a code table exported as CSV (header line) or Parquet.
+
+    CSV values are read as text, so codes keep leading zeros and trailing
+    spaces; a byte-order mark before the first header and CRLF line ends are
+    handled.  ``types`` casts named columns (for example ``{"line_no": "int"}``).
+    """
+    if path.lower().rstrip("/").endswith(".csv"):
+        df = (spark.read.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+              .option("ignoreTrailingWhiteSpace", "false").option("multiLine", "true").csv(path))
+        df = df.toDF(*[c.lstrip(BOM).strip("\r") for c in df.columns])
+        last = df.columns[-1]
+        df = df.withColumn(last, F.regexp_replace(F.col(last), "\r$", ""))
+    else:
+        df = spark.read.parquet(path)
+    for name, dtype in (types or {}).items():
+        df = df.withColumn(name, F.col(name).try_cast(dtype))
+    return df
+
+
 # Spreadsheet column names of the post-acute condition definition and their study names.
 PASC_DEFINITION_NAMES = {
     "icd10cm_code_clean": "i10_code",

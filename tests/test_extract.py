@@ -110,3 +110,34 @@ def test_sql_template_runs_per_site(spark):
 def test_site_sample_takes_actual_rows_up_to_n(spark):
     got = extract.site_sample(demo(spark), n=1).collect()
     assert sorted(r.site for r in got) == ["aaa", "bbb", "ccc"]
+
+
+def test_code_table_export_with_bom_and_crlf(spark, tmp_path):
+    from cohortspark.sources.codesets import read_export
+
+    path = tmp_path / "mapping.csv"
+    # made-up rows in the shape of a spreadsheet export: byte-order mark and CRLF line ends
+    path.write_bytes("﻿line_no,dx,dx_clean\r\n2,I21,I21\r\n168,G81 ,G81. \r\n288,42,#VALUE!\r\n".encode())
+    df = read_export(spark, str(path), {"line_no": "int"})
+    assert df.columns == ["line_no", "dx", "dx_clean"]
+    got = sorted(tuple(r) for r in df.collect())
+    assert got == [(2, "I21", "I21"), (168, "G81 ", "G81. "), (288, "42", "#VALUE!")]
+
+
+def test_saved_csv_extract_reloads_conformed(spark, tmp_path):
+    df = spark.createDataFrame([("aaa", "1", "2021-02-03", "05")], "site string, patid string, birth_date string, race string")
+    extract.write_csv(df, str(tmp_path / "x"))
+    back = extract.read_saved(spark, str(tmp_path / "x"), "csv").collect()[0]
+    assert back.birth_date == dt.date(2021, 2, 3) and back.race == "05"
+
+
+def test_offsets_need_exactly_one_source(spark):
+    from cohortspark.operators import pasc
+
+    rows = spark.createDataFrame([("s", "1", "A", dt.date(2021, 1, 1), 5)],
+                                 "site string, patid string, dx string, admit_date date, index_to_admit int")
+    assert pasc.offsets_from(rows).first().days_from_index == -5
+    with pytest.raises(ValueError):
+        pasc.offsets_from(rows.drop("index_to_admit"))
+    with pytest.raises(ValueError):
+        pasc.offsets_from(rows, rows)
