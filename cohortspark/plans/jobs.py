@@ -227,7 +227,7 @@ def pasc_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def study_pasc_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every index patient with legacy PASC flag and subphenotype (saved)."""
+    """Every index patient with legacy PASC flag and subphenotype."""
     return _study(spark, data_dir).pasc_patients().select(
         "syn_pt_id", "index_date", "pasc_yn", "subphenotype_name", "subphenotype_days", "subphenotype_interval"
     )

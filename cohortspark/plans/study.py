@@ -71,11 +71,15 @@ class Study:
             self._workdir = run_dir(self.spark, "study")
         return self._workdir
 
-    def _saved(self, name: str, build) -> DataFrame:
+    # Steps saved by default: the index feeds every branch, and the flat file
+    # feeds every report.  ``run`` saves the PASC patient list and crosstab too.
+    SAVED_STEPS = frozenset({"index", "flat_file"})
+
+    def _saved(self, name: str, build, force: bool = False) -> DataFrame:
         """Build a step once; when saving, write it to the run folder and read it back."""
         if name not in self._memo:
             df = build()
-            if self.save:
+            if self.save and (force or name in self.SAVED_STEPS):
                 df = save_parquet(df, f"{self.workdir}/{name}")
             self._memo[name] = df
         return self._memo[name]
@@ -145,9 +149,11 @@ class Study:
     def pasc_status(self) -> DataFrame:
         return pasc.category_status(self.pasc_long(legacy=True))
 
-    def pasc_patients(self) -> DataFrame:
-        """Legacy rules: every index patient with pasc_yn and subphenotype (saved)."""
-        return self._saved("pasc_patients", lambda: pasc.pasc_patient_list(self.index(), self.pasc_long(legacy=True)))
+    def pasc_patients(self, save: bool = False) -> DataFrame:
+        """Legacy rules: every index patient with pasc_yn and subphenotype (saved when asked)."""
+        return self._saved(
+            "pasc_patients", lambda: pasc.pasc_patient_list(self.index(), self.pasc_long(legacy=True)), force=save
+        )
 
     # -- Charlson --------------------------------------------------------
     def charlson_categories(self, repaired: bool = False) -> DataFrame:
@@ -195,8 +201,8 @@ class Study:
     def run(self) -> DataFrame:
         """The whole study: save index, PASC patients, flat file and crosstab; return the crosstab."""
         self.index()
-        self.pasc_patients()
+        self.pasc_patients(save=True)
         self.flat_file()
-        out = self._saved("crosstab", lambda: self.crosstab("sex"))
+        out = self._saved("crosstab", lambda: self.crosstab("sex"), force=True)
         log.info("study tables saved under %s", self.workdir)
         return out

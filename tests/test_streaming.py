@@ -91,3 +91,24 @@ def test_index_all_stream_matches_refresh(spark, tables, tmp_path):
         tables.covid_tests, tables.code_sets, out, ck,
     )
     assert collect_sorted(got.select(*want.columns)) == collect_sorted(want)
+
+
+def test_failed_batch_is_replayed_without_double_counting(spark, tables, tmp_path):
+    """A batch that fails halfway (unreadable file) is replayed after the fix and counted once."""
+    from pyspark.sql import functions as F
+
+    landing = str(tmp_path / "landing")
+    land(tables.diagnosis, landing, 3, only={0, 1})
+    broken = os.path.join(landing, "drop02.parquet")
+    with open(broken, "wb") as fh:
+        fh.write(b"not a parquet file")  # a made-up truncated delivery
+    out, ck = str(tmp_path / "t"), str(tmp_path / "ck")
+    with pytest.raises(Exception):
+        sj.upkeep_profile(stream_table(spark, landing, "diagnosis", max_files_per_trigger=1), out, ck)
+    land(tables.diagnosis, landing, 3, only={2})  # the site re-sends the file
+    got = sj.upkeep_profile(stream_table(spark, landing, "diagnosis", max_files_per_trigger=1), out, ck)
+    want = tables.diagnosis.groupBy("site").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct(F.concat("site", F.lit("_"), "patid")).alias("n_patients"),
+    )
+    assert collect_sorted(got) == collect_sorted(want)
