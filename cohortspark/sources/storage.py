@@ -22,15 +22,18 @@ _PREFIX = "cohortspark"
 
 
 def shared_root(spark: SparkSession) -> str:
+    """The shared folder: ``spark.checkpoint.dir``, else the context's checkpoint folder.
+
+    A local session with neither gets a temporary folder, registered as its
+    checkpoint folder so later calls and ``DataFrame.checkpoint`` agree.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master or ""
     if master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="cohortspark-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
-        return root
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cohortspark-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; set it to a folder shared by the cluster "
         "(HDFS, S3, ...) so saved study tables survive executor loss"
