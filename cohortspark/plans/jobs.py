@@ -33,24 +33,24 @@ def _study(spark: SparkSession, data_dir: str, save: bool = True) -> Study:
 # --------------------------------------------------------------------------
 # Cohort selectors over the stored indications (all dates count)
 # --------------------------------------------------------------------------
-def _selector(rule: str):
+def _selector(rule: str, doc: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         return cohort.select_patients(Tables(spark, data_dir).index_all, rule)
 
     job.__name__ = f"{rule}_patients"
-    job.__doc__ = f"Distinct patients meeting the '{rule}' rule on any stored indication row."
+    job.__doc__ = f"Distinct patients with {doc}, on stored indication rows of any date."
     return job
 
 
-lab_patients = _selector("lab")
-dx_patients = _selector("covid_dx")
-inpatient_dx_patients = _selector("inpatient")
-outpatient_dx_patients = _selector("outpatient")
-two_outpatient_dx_patients = _selector("two_outpatient")
-complication_patients = _selector("complications")
-pasc_dx_patients = _selector("pasc")
-paxlovid_patients = _selector("paxlovid")
-remdesivir_patients = _selector("remdesivir")
+lab_patients = _selector("lab", "a positive COVID-19 lab indication")
+dx_patients = _selector("covid_dx", "any COVID-19 diagnosis indication")
+inpatient_dx_patients = _selector("inpatient", "a COVID-19 diagnosis in an inpatient setting (IP, EI)")
+outpatient_dx_patients = _selector("outpatient", "a COVID-19 diagnosis in an outpatient setting (AV, ED, TH, OA)")
+two_outpatient_dx_patients = _selector("two_outpatient", "outpatient COVID-19 diagnoses on two or more different days")
+complication_patients = _selector("complications", "a recorded COVID-19 complication indication")
+pasc_dx_patients = _selector("pasc", "a recorded post-COVID condition indication")
+paxlovid_patients = _selector("paxlovid", "an antiviral (nirmatrelvir-ritonavir) prescription indication")
+remdesivir_patients = _selector("remdesivir", "a remdesivir indication")
 
 
 def cohort_membership_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -429,10 +429,12 @@ def study_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pasc_by_race_ethnicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct index patients by race-ethnicity group and legacy PASC status, with totals."""
     return _study(spark, data_dir).crosstab("race_ethnicity")
 
 
 def pasc_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct index patients by age band at the index date and legacy PASC status, with totals."""
     return _study(spark, data_dir).crosstab("age_as_of_index_group")
 
 
@@ -469,19 +471,23 @@ def site_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_patients_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct patients per site in the diagnosis table (HyperLogLog, 1% standard error)."""
     return approx.patients_per_site(Tables(spark, data_dir).diagnosis)
 
 
 def approx_pasc_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sex by PASC status crosstab with estimated distinct-patient counts."""
     return _study(spark, data_dir).crosstab("sex", approximate=True)
 
 
 def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated quartiles of age at the index date per site, among patients with a birth date."""
     flat = _study(spark, data_dir).flat_file()
     return approx.quartiles(flat, "site", "age_as_of_index")
 
 
 def approx_top_dx_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most frequent diagnosis codes per site with their counts."""
     return approx.top_codes(Tables(spark, data_dir).diagnosis, k=20)
 
 

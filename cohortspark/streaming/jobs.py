@@ -58,6 +58,7 @@ def upkeep_index_all(labs: DataFrame, diagnosis: DataFrame, prescribing: DataFra
 
 
 def index_all_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Indications kept current from streamed labs, diagnoses and prescriptions."""
     t = Tables(spark, data_dir)
     base = run_dir(spark, "index_all_stream")
     out = upkeep_index_all(
@@ -86,6 +87,7 @@ def upkeep_dedupe(diagnosis: DataFrame, out_path: str, checkpoint: str, key: str
 
 
 def diagnosis_stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diagnoses loaded from a stream so that each diagnosis id lands once."""
     base = run_dir(spark, "diagnosis_stream_dedupe")
     out = upkeep_dedupe(stream_from_data_dir(spark, data_dir, "diagnosis"), f"{base}/table", f"{base}/checkpoint")
     return out.select("diagnosisid", "site", "patid", "encounterid", "enc_type", "admit_date", "dx", "dx_type",
@@ -127,6 +129,7 @@ def read_profile(spark: SparkSession, out_path: str) -> DataFrame:
 
 
 def extract_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running per-site diagnosis rows and distinct patients from a stream."""
     base = run_dir(spark, "extract_profile_stream")
     return upkeep_profile(stream_from_data_dir(spark, data_dir, "diagnosis"), f"{base}/table", f"{base}/checkpoint")
 
@@ -167,6 +170,7 @@ def read_index_events(spark: SparkSession, out_path: str) -> DataFrame:
 
 
 def index_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cohort patient's index event, corrected as earlier indications arrive late."""
     base = run_dir(spark, "index_event_stream")
     return upkeep_index_events(stream_from_data_dir(spark, data_dir, "index_all"), f"{base}/table",
                                f"{base}/checkpoint")
@@ -211,6 +215,7 @@ def read_onsets(spark: SparkSession, out_path: str) -> DataFrame:
 
 
 def pasc_onset_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New post-acute conditions kept current as diagnoses stream in, withdrawn when disqualified."""
     study = Study(Tables(spark, data_dir), PARAMS)
     base = run_dir(spark, "pasc_onset_stream")
     definition = codesets.pasc_definition(study.tables.pasc_definition, PARAMS.stringent)
