@@ -97,3 +97,48 @@ def test_prefix_match_matches_startswith(spark, codes):
         if hits:
             want[c] = min(hits)[1]
     assert got == want
+
+
+OFFSETS = [-400, -8, -7, -6, 0, 29, 30, 31, 100, 149, 150, 180, 181]
+CODES = {"R53.83": ["Malaise and fatigue"], "D64.9": ["Anemia"], "R05": ["Respiratory signs and symptoms", "Anemia"]}
+
+
+def python_pasc(dx_rows):
+    """dx_rows: (patient, code, offset). Returns current onsets and legacy (status, subphenotype) per patient."""
+    current, legacy = {}, {}
+    for p, code, d in dx_rows:
+        for cat in CODES[code]:
+            if not (-7 <= d <= 30) and d <= 180:
+                current[(p, cat)] = min(current.get((p, cat), d), d)
+            if not (-7 < d < 30) and d <= 180:
+                legacy[(p, cat)] = min(legacy.get((p, cat), d), d)
+    onsets = {k: v for k, v in current.items() if v >= 0}
+    flags, subs = {}, {}
+    for (p, cat), m in legacy.items():
+        flags[p] = max(flags.get(p, 0), 1 if m > 30 else 0)
+        if m >= 0 and (p not in subs or (m, cat) < subs[p]):
+            subs[p] = (m, cat)
+    return onsets, flags, subs
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.sampled_from(sorted(CODES)),
+                          st.sampled_from(OFFSETS)), min_size=1, max_size=20))
+def test_pasc_rules_match_direct_reading(spark, dx_rows):
+    from builders import DEFINITION, day, diagnoses, positive_labs
+
+    from cohortspark.operators import pasc
+
+    dx = diagnoses(spark, [(p, code, day(d)) for p, code, d in dx_rows])
+    idx = cohort.index_events(positive_labs(spark, ["a", "b", "c"]))
+    definition = spark.createDataFrame([(c, cat) for c, cats in CODES.items() for cat in cats], DEFINITION)
+    current = pasc.category_offsets(dx, idx, definition, pasc.CURRENT_WINDOW, END)
+    legacy = pasc.category_offsets(dx, idx, definition, pasc.LEGACY_WINDOW, END)
+    onsets, flags, subs = python_pasc(dx_rows)
+    got_onsets = {(r.patid, r.ccsr_category): r.days_incidence for r in pasc.new_conditions(current).collect()}
+    assert got_onsets == onsets
+    pts = {r.patid: r for r in pasc.pasc_patient_list(idx, legacy).collect()}
+    for p in ("a", "b", "c"):
+        assert pts[p].pasc_yn == flags.get(p, 0)
+        want = subs.get(p)
+        assert (pts[p].subphenotype_days, pts[p].subphenotype_name) == (want if want else (None, None))
