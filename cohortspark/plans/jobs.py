@@ -26,7 +26,10 @@ PARAMS = StudyParams()
 INDEX_COLUMNS = cohort.INDEX_COLUMNS
 
 
-def _study(spark: SparkSession, data_dir: str, save: bool = True) -> Study:
+def _study(spark: SparkSession, data_dir: str, save: bool = False) -> Study:
+    """A study for one job.  A job is one Spark action, inside which Spark already
+    reuses the identical index subplan across branches, so only jobs whose purpose
+    is a saved table write their steps to the shared folder."""
     return Study(Tables(spark, data_dir), PARAMS, save=save)
 
 
@@ -65,7 +68,7 @@ def eligible_index_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def study_index_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved index table: each cohort patient's first eligible in-period indication."""
-    return _study(spark, data_dir).index().select(*INDEX_COLUMNS)
+    return _study(spark, data_dir, save=True).index().select(*INDEX_COLUMNS)
 
 
 def covid_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -420,7 +423,7 @@ def demographic_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def study_flat_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved patient-level study table."""
-    return _study(spark, data_dir).flat_file()
+    return _study(spark, data_dir, save=True).flat_file()
 
 
 def study_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
