@@ -409,7 +409,7 @@ def race_ethnicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def age_group_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Age on the reference date and its study band, per distinct demographic row."""
+    """Age on the fixed study date (2023-03-01) and its band, per distinct demographic row."""
     d = clean_demographics(Tables(spark, data_dir).demographic, PARAMS.as_of)
     return d.select("site", "syn_pt_id", "birth_date", "age_as_of_today", "age_as_of_today_group")
 
