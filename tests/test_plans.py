@@ -25,3 +25,26 @@ def test_diagnosis_scan_is_pruned_and_filtered(spark, small_dir):
     text = "\\n".join(scan)
     assert "PushedFilters: [IsNotNull(admit_date)" in plan or "IsNotNull(admit_date)" in text
     assert "raw_dx" not in text  # unused wide column never read
+
+
+@pytest.mark.parametrize("job", [jobs.pasc_all, jobs.charlson_index, jobs.pre_index_diagnoses, jobs.index_offsets],
+                         ids=lambda j: j.__name__)
+def test_diagnoses_are_reduced_before_the_patient_shuffle(spark, small_dir, job):
+    """With the index too large to broadcast, diagnoses reach the patient join already aggregated."""
+    import re
+
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = plan_of(job(spark, small_dir)).splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    join = next(i for i, line in enumerate(lines) if "SortMergeJoin" in line)
+    patient_exchanges = [
+        i for i, line in enumerate(lines)
+        if i > join and re.search(r"Exchange hashpartitioning\(site#\d+, patid#\d+, \d+\)", line)
+    ]
+    assert patient_exchanges, "the patient join should shuffle by (site, patid)"
+    below = lines[patient_exchanges[0] + 1:]
+    first_real = next(line for line in below if not re.search(r"\+- (\*\(\d+\) )?(Filter|Project)", line))
+    assert "HashAggregate" in first_real, first_real
