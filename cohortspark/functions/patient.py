@@ -11,13 +11,22 @@ from pyspark.sql import functions as F
 PATIENT_KEY = ["site", "patid"]
 
 
+# Accepted text forms of a study date: ISO first, then month-first as in '03/01/2020'.
+DATE_FORMATS = ["%Y-%m-%d", "%m/%d/%Y"]
+
+
 def as_date(value) -> dt.date:
-    """Accept a date, a datetime or an ISO 'yyyy-MM-dd' string."""
+    """Accept a date, a datetime, or text in one of ``DATE_FORMATS``."""
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):
         return value
-    return dt.date.fromisoformat(str(value))
+    for fmt in DATE_FORMATS:
+        try:
+            return dt.datetime.strptime(str(value).strip(), fmt).date()
+        except ValueError:
+            continue
+    raise ValueError(f"{value!r} is not a date in any of {DATE_FORMATS}")
 
 
 

@@ -141,3 +141,24 @@ def test_offsets_need_exactly_one_source(spark):
         pasc.offsets_from(rows.drop("index_to_admit"))
     with pytest.raises(ValueError):
         pasc.offsets_from(rows, rows)
+
+
+def test_site_column_names_are_renamed_on_read(spark, tmp_path):
+    from cohortspark.sources.tables import Tables
+
+    df = spark.createDataFrame([("aaa", "1", dt.date(2021, 1, 1), "lab", "positive", None)],
+                               "site string, PATID string, index_date date, index_type string, index_result string, "
+                               "enc_type string")
+    df.write.parquet(str(tmp_path / "index_all.parquet"))
+    t = Tables(spark, str(tmp_path), renames={"index_all": {"PATID": "patid"}})
+    assert t.index_all.select("patid").first().patid == "1"
+    with pytest.raises(SchemaError):
+        Tables(spark, str(tmp_path)).index_all
+
+
+def test_study_dates_accept_month_first_text():
+    from cohortspark.functions import as_date
+
+    assert as_date("03/01/2020") == dt.date(2020, 3, 1) == as_date("2020-03-01")
+    with pytest.raises(ValueError):
+        as_date("2020-02-30")
