@@ -162,3 +162,23 @@ def test_study_dates_accept_month_first_text():
     assert as_date("03/01/2020") == dt.date(2020, 3, 1) == as_date("2020-03-01")
     with pytest.raises(ValueError):
         as_date("2020-02-30")
+
+
+def test_extraction_from_per_site_folders(spark, tmp_path):
+    table = demo(spark)
+    root = tmp_path / "sites"
+    for site in ["aaa", "ccc"]:
+        table.filter(f"site = '{site}'").drop("site").write.parquet(str(root / site / "demographic"))
+    reader = extract.folder_site_reader(spark, str(root), "demographic")
+    out = extract.extract_sites(["aaa", "ccc"], reader, str(tmp_path / "out"), name="demographic")
+    assert sorted(r.syn_pt_id for r in out.collect()) == ["aaa_001", "aaa_001", "ccc_007"]
+    assert "patid" not in out.columns and dict(out.dtypes)["birth_date"] == "date"
+
+
+def test_missing_site_folder_is_skipped_and_reported(spark, tmp_path):
+    table = demo(spark)
+    root = tmp_path / "sites"
+    table.filter("site = 'aaa'").drop("site").write.parquet(str(root / "aaa" / "demographic"))
+    reader = extract.folder_site_reader(spark, str(root), "demographic")
+    status = {r.site: r for r in extract.extract_per_site(spark, ["aaa", "zzz"], reader, str(tmp_path / "o")).collect()}
+    assert status["aaa"].ok and not status["zzz"].ok and "zzz" in status["zzz"].error
