@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -67,7 +68,7 @@ def stored_batches(spark: SparkSession, path: str, before: int | None = None) ->
     """The stored partitions (optionally only those of earlier batches), or None if none yet."""
     try:
         df = spark.read.parquet(path)
-    except Exception:  # nothing stored yet
+    except AnalysisException:  # nothing stored yet
         return None
     if before is not None:
         df = df.filter(F.col(BATCH) < before)
