@@ -40,6 +40,9 @@ class StudyParams:
     end: dt.date = dt.date(2022, 7, 30)
     as_of: dt.date = dt.date(2023, 3, 1)
     stringent: bool = True
+    # definition column that names the condition category (ccsr_category or pasc_name_simple);
+    # results keep the column name ccsr_category for either choice
+    category: str = "ccsr_category"
     current_window: pasc.PascWindow = field(default=pasc.CURRENT_WINDOW)
     legacy_window: pasc.PascWindow = field(default=pasc.LEGACY_WINDOW)
 
@@ -126,7 +129,8 @@ class Study:
         return self._once(
             "coded",
             lambda: pasc.with_offsets(
-                pasc.coded_diagnoses(self.diagnoses(), self.definition(), self.params.end), self.index()
+                pasc.coded_diagnoses(self.diagnoses(), self.definition(), self.params.end, self.params.category),
+                self.index()
             ),
         )
 

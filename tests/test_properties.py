@@ -92,3 +92,12 @@ def test_wide_matrix_round_trips_to_long_form(spark, tables):
     stacked = wide.unpivot("syn_pt_id", cats, "ccsr_category", "min_days").filter("min_days IS NOT NULL")
     long_form = jobs.pasc_category_days(spark, tables.data_dir)
     assert rows(stacked) == rows(long_form)
+
+
+def test_category_can_be_the_simple_name(spark, tables):
+    from cohortspark.plans.study import StudyParams
+
+    simple = Study(tables, StudyParams(category="pasc_name_simple"), save=False).pasc_all()
+    names = {r.pasc_name_simple for r in codesets.pasc_definition(tables.pasc_definition).collect()}
+    got = {r.ccsr_category for r in simple.select("ccsr_category").distinct().collect()}
+    assert got and got <= names
