@@ -126,13 +126,21 @@ class Study:
 
     # -- PASC ------------------------------------------------------------
     def _coded(self) -> DataFrame:
-        return self._once(
-            "coded",
-            lambda: pasc.with_offsets(
-                pasc.coded_diagnoses(self.diagnoses(), self.definition(), self.params.end, self.params.category),
-                self.index()
-            ),
-        )
+        """Coded diagnoses with their offsets from the index date.
+
+        The cohort extraction (a semi join on patients with an in-period
+        indication) is applied after the code filter and the map-side
+        de-duplication, so it moves reduced rows rather than every diagnosis.
+        """
+
+        def build():
+            coded = pasc.coded_diagnoses(self.tables.diagnosis, self.definition(), self.params.end,
+                                         self.params.category)
+            if self.extract_cohort:
+                coded = cohort.cohort_extract(coded, self.tables.index_all, self.params.period)
+            return pasc.with_offsets(coded, self.index())
+
+        return self._once("coded", build)
 
     def _long_both(self) -> DataFrame:
         """Both PASC windows from one pass over the coded diagnoses."""
