@@ -84,3 +84,14 @@ def test_zero_scores_and_bands(setup, spark):
     )
     allp = {r.patid: (r.CCI_score, r.CCI_category) for r in charlson.with_zero_scores(idx, scores).collect()}
     assert allp["g"] == (0, "0") and allp["c"] == (4, "4+") and allp["a"] == (1, "1-3")
+
+
+def test_age_points_and_bands(spark):
+    from cohortspark.functions import charlson_age_points, charlson_band
+
+    ages = [(-3.0, 0), (49.99, 0), (50.0, 1), (59.99, 1), (60.0, 2), (69.5, 2), (70.0, 3), (79.99, 3), (80.0, 4),
+            (101.0, 4), (None, None)]
+    df = spark.createDataFrame([(a,) for a, _ in ages], "age double")
+    assert [r.p for r in df.select(charlson_age_points("age").alias("p")).collect()] == [p for _, p in ages]
+    scores = spark.createDataFrame([(s,) for s in [0, 1, 3, 4, 12, None]], "s int")
+    assert [r.b for r in scores.select(charlson_band("s").alias("b")).collect()] == ["0", "1-3", "1-3", "4+", "4+", None]
