@@ -142,6 +142,20 @@ def lab_indications(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("site", "syn_pt_id", "index_date", "index_type", "index_result")
 
 
+def lab_positivity_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SARS-CoV-2 tests, positive tests and the positive share per site and calendar month of the result."""
+    t = Tables(spark, data_dir)
+    rows = indications.lab_indications(t.lab_result_cm, indications.covid_test_codes(t.covid_tests))
+    return (
+        rows.filter(F.col("index_date").isNotNull())
+        .groupBy("site", F.year("index_date").cast("int").alias("year"),
+                 F.month("index_date").cast("int").alias("month"))
+        .agg(F.count(F.lit(1)).alias("n_tests"),
+             F.sum(F.when(F.col("index_result") == "positive", 1).otherwise(0)).cast("long").alias("n_positive"))
+        .withColumn("share_positive", (F.col("n_positive") / F.col("n_tests")).cast("double"))
+    )
+
+
 def dx_indications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diagnoses exactly equal to a COVID-19 diagnosis code as 'covid_dx' indications."""
     t = Tables(spark, data_dir)
@@ -189,6 +203,16 @@ def pasc_subphenotype(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pasc_subphenotype_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index patients per subphenotype category and onset band (legacy rules), with an 'All' band per category."""
+    pts = _study(spark, data_dir).pasc_patients().filter(F.col("subphenotype_name").isNotNull())
+    totals = pts.groupBy("subphenotype_name").agg(F.count(F.lit(1)).alias("n_patients")).select(
+        "subphenotype_name", F.lit("All").alias("subphenotype_interval"), "n_patients"
+    )
+    bands = pts.groupBy("subphenotype_name", "subphenotype_interval").agg(F.count(F.lit(1)).alias("n_patients"))
+    return bands.unionByName(totals)
+
+
 def pasc_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current rules: new categories first seen 31..180 days after the index date."""
     return _study(spark, data_dir).pasc_all().select(
@@ -371,6 +395,17 @@ def charlson_by_pasc(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_crosstab(joined, "CCI_category")
 
 
+def charlson_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index patients per site and Charlson band (zero for unscored patients), with the band's share of the site."""
+    study = _study(spark, data_dir)
+    scores = study.charlson_cohort_scores().select("site", "CCI_category")
+    counts = scores.groupBy("site", "CCI_category").agg(F.count(F.lit(1)).alias("n_patients"))
+    per_site = scores.groupBy("site").agg(F.count(F.lit(1)).alias("n_site"))
+    return counts.join(per_site, "site").select(
+        "site", "CCI_category", "n_patients", (F.col("n_patients") / F.col("n_site")).cast("double").alias("share")
+    )
+
+
 def patient_study_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One analysis row per index patient: index event, Charlson score and both PASC results."""
     study = _study(spark, data_dir)
