@@ -27,11 +27,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, what: s
     table is returned unmarked, and Spark plans an ordinary shuffle join or
     decides at run time with adaptive execution.
     """
-    key = (df.semanticHash(), max_rows)
-    small = _checked.get(key)
+    try:
+        key = (df.semanticHash(), max_rows)
+    except Exception:  # a session without plan hashing: check every time
+        key = None
+    small = _checked.get(key) if key is not None else None
     if small is None:
         small = df.limit(max_rows + 1).count() <= max_rows
-        _checked[key] = small
+        if key is not None:
+            _checked[key] = small
     if small:
         return F.broadcast(df)
     log.warning("%s has more than %d rows; joining it without a broadcast", what, max_rows)
