@@ -182,3 +182,14 @@ def test_missing_site_folder_is_skipped_and_reported(spark, tmp_path):
     reader = extract.folder_site_reader(spark, str(root), "demographic")
     status = {r.site: r for r in extract.extract_per_site(spark, ["aaa", "zzz"], reader, str(tmp_path / "o")).collect()}
     assert status["aaa"].ok and not status["zzz"].ok and "zzz" in status["zzz"].error
+
+
+def test_rerun_replaces_only_the_sites_it_writes(spark, tmp_path):
+    table = demo(spark)
+    out = str(tmp_path / "per_site")
+    extract.extract_per_site(spark, ["aaa", "bbb"], extract.table_site_reader(table), out)
+    changed = table.filter("site = 'aaa'").limit(1)  # aaa now sends one row instead of two
+    extract.extract_per_site(spark, ["aaa"], lambda site: changed, out)
+    back = extract.read_sites(spark, out, ["aaa", "bbb"])
+    counts = {r.site: r["count"] for r in back.groupBy("site").count().collect()}
+    assert counts == {"aaa": 1, "bbb": 1}
