@@ -130,6 +130,7 @@ def patient_flags(rows: DataFrame) -> DataFrame:
         F.max(is_type("complications")).alias("complications"),
         F.max(is_type("pasc")).alias("pasc"),
         _first_eligible().alias("_first"),
+        F.min("index_date").alias("_any_first"),
     )
     two = F.coalesce(F.col("_out_first") < F.col("_out_last"), F.lit(False))
     return (
@@ -170,6 +171,24 @@ def index_events(index_all: DataFrame, period: StudyPeriod = StudyPeriod()) -> D
     )
 
 
+def index_delays(index_all: DataFrame, period: StudyPeriod = StudyPeriod()) -> DataFrame:
+    """Per index patient: days from the first in-period indication of any kind to the index event.
+
+    Antivirals and negative labs can come first but never set the index date,
+    so the delay shows how far such early records precede it.  The first date
+    comes from the same per-patient aggregation as the index event.
+    """
+    flags = patient_flags(in_period_rows(index_all, period))
+    return flags.filter(F.col("in_cohort") & F.col("_first").isNotNull()).select(
+        "site",
+        "syn_pt_id",
+        F.col("_any_first").alias("first_indication_date"),
+        F.col("_first.index_date").alias("index_date"),
+        F.col("_first.index_type").alias("index_type"),
+        F.datediff(F.col("_first.index_date"), F.col("_any_first")).alias("delay_days"),
+    )
+
+
 def eligible_index_rows(index_all: DataFrame, period: StudyPeriod = StudyPeriod()) -> DataFrame:
     """Every in-period row of a cohort patient that may serve as index event; repeats kept."""
     rows = in_period_rows(index_all, period)

@@ -101,6 +101,22 @@ def index_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def index_event_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and index type: index patients, how many had an earlier indication, mean and longest delay.
+
+    The delay is the number of days between a patient's first in-period
+    indication of any kind (antivirals and negative labs included) and the
+    chosen index event.
+    """
+    delays = cohort.index_delays(Tables(spark, data_dir).index_all, PARAMS.period)
+    return delays.groupBy("site", "index_type").agg(
+        F.count(F.lit(1)).alias("n_patients"),
+        F.count(F.when(F.col("delay_days") > 0, True)).alias("n_delayed"),
+        F.avg("delay_days").alias("mean_delay_days"),
+        F.max("delay_days").alias("max_delay_days"),
+    )
+
+
 def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct patients per site at each step: any row, in period, in cohort, indexed."""
     ia = Tables(spark, data_dir).index_all
@@ -466,6 +482,11 @@ def study_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     return _study(spark, data_dir).crosstab("sex")
 
 
+def pasc_by_site_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct index patients by site and legacy PASC status, with totals, to compare sites."""
+    return _study(spark, data_dir).crosstab("site")
+
+
 def pasc_by_race_ethnicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct index patients by race-ethnicity group and legacy PASC status, with totals."""
     return _study(spark, data_dir).crosstab("race_ethnicity")
