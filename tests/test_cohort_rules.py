@@ -81,3 +81,21 @@ def test_selectors_and_flags(spark):
     flags = {r.syn_pt_id: r for r in cohort.membership_flags(df).collect()}
     assert "s_r" not in flags  # only out-of-period rows
     assert flags["s_o"].two_outpatient and flags["s_o"].in_cohort and not flags["s_p"].in_cohort
+
+
+def test_index_delay_counts_from_any_in_period_indication(spark):
+    rows = [
+        ("s", "px", D(2021, 1, 1), "paxlovid", None, None),  # antiviral first: counts, never indexes
+        ("s", "px", D(2021, 1, 11), "lab", "positive", None),
+        ("s", "neg", D(2021, 2, 1), "lab", "negative", None),
+        ("s", "neg", D(2021, 2, 3), "covid_dx", None, "IP"),
+        ("s", "same", D(2021, 3, 1), "lab", "positive", None),
+        ("s", "same", D(2021, 3, 1), "lab", "positive", None),  # repeated row
+        ("s", "early", D(2019, 12, 1), "paxlovid", None, None),  # before the study period: ignored
+        ("s", "early", D(2021, 4, 1), "lab", "positive", None),
+        ("s", "out", D(2021, 5, 1), "paxlovid", None, None),  # never in the cohort: absent
+    ]
+    got = {r.syn_pt_id: r for r in cohort.index_delays(spark.createDataFrame(rows, INDEX_ALL)).collect()}
+    assert {k: got[k].delay_days for k in got} == {"s_px": 10, "s_neg": 2, "s_same": 0, "s_early": 0}
+    assert got["s_px"].first_indication_date == D(2021, 1, 1)
+    assert got["s_neg"].index_type == "covid_dx"
