@@ -411,6 +411,19 @@ def charlson_by_pasc(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_crosstab(joined, "CCI_category")
 
 
+def pasc_by_index_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index patients by the kind of indication that set the index date and legacy PASC status, with totals.
+
+    Shows whether patients who entered through a positive lab and those who
+    entered through a diagnosis develop new conditions at different rates.
+    """
+    study = _study(spark, data_dir)
+    joined = study.pasc_patients().select("syn_pt_id", "pasc_yn").join(
+        study.index().select("syn_pt_id", "index_type"), "syn_pt_id"
+    )
+    return status_crosstab(joined, "index_type")
+
+
 def charlson_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index patients per site and Charlson band (zero for unscored patients), with the band's share of the site."""
     study = _study(spark, data_dir)
