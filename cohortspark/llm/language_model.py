@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from .quality_rules import in_fold
 from .tables import corpus_table, saved, whole_text
 
-DEPTH = 5
+DEPTH = 4
 # Most distinct byte strings of depth + 1 in a model, and words in the shared frequency table.
-MAX_GRAMS = 1 << 22
-MAX_WORDS = 1 << 20
+MAX_GRAMS = 1 << 21
+MAX_WORDS = 1 << 19
 # Texts are scored in pieces of about this many bytes.
 CHUNK_BYTES = 1 << 20
 END = -1  # stands for the end of a text among the hashes of words

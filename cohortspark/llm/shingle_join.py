@@ -23,6 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .bit_filter import bit_filter, passes
 from .tables import corpus_table, fresh_name, saved, whole_text
 
 WORDS = 5
@@ -35,7 +36,12 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def shingles(text: str, words: int = WORDS) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of a text's word shingles, A-Z as a-z; fewer words make one shingle."""
+    """Sorted distinct 64-bit hashes of a text's word shingles."""
+    return np.unique(all_shingles(text, words))
+
+
+def all_shingles(text: str, words: int = WORDS) -> np.ndarray:
+    """A 64-bit hash of every word shingle of a text, A-Z as a-z; fewer words make one shingle."""
     parts = text.encode().lower().split()  # bytes: only A-Z and ASCII white space count
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, parts), "uint64", len(parts))
     width = min(words, len(parts))
@@ -45,7 +51,7 @@ def shingles(text: str, words: int = WORDS) -> np.ndarray:
     for i in range(width):
         mixed = (mixed ^ hashes[i : i + len(mixed)]) * _MIX
         mixed ^= mixed >> np.uint64(31)
-    return np.unique(mixed)
+    return mixed
 
 
 def _prefix_size(n: int) -> int:
@@ -62,7 +68,7 @@ def _common_shingles(docs: DataFrame) -> Broadcast:
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes = np.concatenate([shingles(t) for t in batch.column(0).to_pylist()] or [np.empty(0, "uint64")])
+            hashes = np.concatenate([all_shingles(t) for t in batch.column(0).to_pylist()] or [np.empty(0, "uint64")])
             slots, counts = np.unique(hashes >> np.uint64(64 - COMMON_BITS), return_counts=True)
             often = counts > 4 + 2 * len(hashes) / (1 << COMMON_BITS)
             yield pa.RecordBatch.from_arrays([pa.array(slots[often].astype("int32")), pa.array(counts[often])], ["slot", "n"])
@@ -75,7 +81,10 @@ def _common_shingles(docs: DataFrame) -> Broadcast:
 
 
 def _signatures(docs: DataFrame, common: Broadcast) -> DataFrame:
-    """doc_id, n (size of the shingle set), set_hash and prefix (its first shingles, rare ones first)."""
+    """doc_id, n (size of the shingle set), set_hash, prefix (its first shingles, rare ones first) and group_hash.
+
+    The group_hash is that of the size and the prefix.
+    """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = np.frombuffer(common.value, "uint8")
@@ -90,36 +99,55 @@ def _signatures(docs: DataFrame, common: Broadcast) -> DataFrame:
                     batch.column(0).cast(pa.int64()),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
+                    pa.array(
+                        [xxhash.xxh3_128_digest(p.tobytes(), len(s)) for p, s in zip(prefixes, sets, strict=True)], pa.binary()
+                    ),
                     pa.array(prefixes, pa.list_(pa.int64())),
                 ],
-                ["doc_id", "n", "set_hash", "prefix"],
+                ["doc_id", "n", "set_hash", "group_hash", "prefix"],
             )
 
     texts = docs.select("doc_id", whole_text("text"))
-    return saved(texts.mapInArrow(sign, "doc_id long, n long, set_hash binary, prefix array<long>"), "shingle_signatures")
+    schema = "doc_id long, n long, set_hash binary, group_hash binary, prefix array<long>"
+    return saved(texts.mapInArrow(sign, schema), "shingle_signatures")
+
+
+def _id_hashes(ids: np.ndarray) -> np.ndarray:
+    return ids.view("uint64") * _MIX
+
 
+def _texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Texts of the documents in ``ids`` and a few others; those of the rest are not shuffled."""
+    hashed = F.arrow_udf(lambda id_: pa.array(_id_hashes(id_.to_numpy()).view("int64")), "long")
+    keep = bit_filter(ids, hashed("id"))
 
-def _full_sets(docs: DataFrame) -> DataFrame:
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles(t).view("int64") for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).cast(pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"]
-            )
+            yield batch.filter(pa.array(passes(keep, _id_hashes(batch.column(0).to_numpy()))))
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), whole_text("text").alias("text"))
+    return texts.mapInArrow(select, "id long, text string")
+
 
-    return docs.select("doc_id", whole_text("text")).mapInArrow(build, "id long, shingles array<long>")
+def similar(text_a: str, text_b: str) -> bool:
+    """Whether the full shingle sets of two texts reach the least similarity."""
+    a, b = shingles(text_a), shingles(text_b)
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return both * (100 + PERCENT) >= PERCENT * (len(a) + len(b))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) of documents whose full sets are similar."""
     pairs = saved(pairs.select("a", "b"), "shingle_pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("wanted")).distinct()
-    sets = saved(_full_sets(docs.join(wanted, F.col("doc_id") == F.col("wanted"), "left_semi")), "shingle_sets")
-    first = sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
-    second = sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b"))
-    both = F.size(F.array_intersect("set_a", "set_b"))
-    similar = both * (100 + PERCENT) >= PERCENT * (F.size("set_a") + F.size("set_b"))
-    return pairs.join(first, "a").join(second, "b").where(similar).select("a", "b")
+    texts = saved(_texts(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()), "shingle_texts")
+
+    @F.arrow_udf("boolean")
+    def linked(texts_a: pa.Array, texts_b: pa.Array) -> pa.Array:
+        return pa.array(map(similar, texts_a.to_pylist(), texts_b.to_pylist()), pa.bool_())
+
+    first = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
+    second = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
+    return pairs.join(first, "a").join(second, "b").where(linked("text_a", "text_b")).select("a", "b")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -177,38 +205,36 @@ def similar_components(docs: DataFrame) -> DataFrame:
     """
     signed = _signatures(docs, _common_shingles(docs))
     filled = signed.where("n > 0")
-    # equal sets are one class, named by its smallest doc_id
-    classes = filled.groupBy("set_hash").agg(F.min("doc_id").alias("id"))
-    class_prefixes = filled.join(classes.select("id"), F.col("doc_id") == F.col("id"), "left_semi").select(
-        F.col("doc_id").alias("id"), "n", F.xxhash64("n", "prefix").alias("prefix_hash"), "prefix"
+    # equal sets are one class, named by its smallest doc_id; classes of one size with equal prefixes are one group
+    classes = saved(
+        filled.groupBy("set_hash").agg(F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("group_hash").alias("group_hash")),
+        "shingle_classes",
     )
-    # sets of one size with equal prefixes are one group, named by its smallest class
-    groups = class_prefixes.groupBy("prefix_hash").agg(F.min("id").alias("group_id"))
-    grouped = class_prefixes.select("id", "n", "prefix_hash").join(groups, "prefix_hash").select("id", "group_id")
+    groups = classes.groupBy("group_hash").agg(F.min("id").alias("group_id"))
+    grouped = classes.join(groups, "group_hash").select("id", "n", "group_id")
     inside = grouped.where("id != group_id").select(F.col("group_id").alias("a"), F.col("id").alias("b"))
     links = saved(_verified(inside, docs), "links")
     # a member that isn't similar to its group's first stands alone from here on
     alike = links.select(F.col("b").alias("id"), F.col("a").alias("first"))
     members = saved(
-        grouped.select("id").join(alike, "id", "left").select("id", F.coalesce("first", "id").alias("group_id")),
+        grouped.join(alike, "id", "left").select("id", "n", F.coalesce("first", "id").alias("group_id")),
         "shingle_groups",
     )
-    tokens = class_prefixes.join(members.where("id = group_id").select("id"), "id", "left_semi").select(
-        F.explode("prefix").alias("token"), "id", "n"
+    firsts = members.where("id = group_id").select("id", "n")
+    # the shingles are dealt out once, both to find the shared ones and to keep their documents
+    tokens = (
+        filled.select(F.explode("prefix").alias("token"), F.col("doc_id").alias("id")).repartition("token")
     )
-    shared = tokens.groupBy("token").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot < last")
-    entries = saved(tokens.join(shared.select("token"), "token"), "shingle_entries")
-
+    shared = tokens.groupBy("token").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    entries = saved(tokens.join(shared.select("token"), "token").join(firsts, "id"), "shingle_entries")
+
+    # link the documents at each shingle to one of them
+    now = _with_roots(entries, connected(links))
+    pivots = now.groupBy("token").agg(F.min(F.struct("root", "id", "n")).alias("p"), F.max("root").alias("high"))
+    pairs = now.join(pivots.where("p.root < high").select("token", "p"), "token").where("root != p.root")
+    pairs = _may_be_similar(_ordered(pairs, "id", "n", "p.id", "p.n"))
+    links = saved(links.unionByName(_verified(pairs, docs)), "links")
     roots = connected(links)
-    for largest in (False, True):
-        # link the groups at each shingle to one of them
-        now = _with_roots(entries, roots)
-        chosen = (F.max if largest else F.min)(F.struct("root", "id", "n"))
-        pivots = now.groupBy("token").agg(chosen.alias("p"), F.min("root").alias("low"), F.max("root").alias("high"))
-        pairs = now.join(pivots.where("low < high").select("token", "p"), "token").where("root != p.root")
-        pairs = _may_be_similar(_ordered(pairs, "id", "n", "p.id", "p.n")).select("a", "b")
-        links = saved(links.unionByName(_verified(pairs, docs)), "links")
-        roots = connected(links)
 
     # what is still apart is compared in full, member by member
     now = _with_roots(entries, roots)

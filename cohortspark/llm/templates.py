@@ -14,9 +14,11 @@ import numpy as np
 import pyarrow as pa
 import regex
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .bit_filter import bit_filter, passes
 from .tables import corpus_table, fresh_name, saved, whole_text
 
 UNITS = (
@@ -26,9 +28,6 @@ UNITS = (
 ).split()
 
 WINDOW = 8
-# The filter has 2^26 bits, 8 MiB, whatever the size of the benchmark.
-FILTER_BITS = 26
-
 _TOKEN = regex.compile(
     r"(?P<number>[$€£]?\p{N}+(?:[.,:/]\p{N}+)*%?)|(?P<word>\p{L}+(?:['’]\p{L}+)*)|(?P<stop>[.!?:;|\n])"
 )
@@ -75,27 +74,21 @@ def _windows(tokens: list[str]) -> np.ndarray:
     return mixed
 
 
-def _slot(hashes: np.ndarray) -> np.ndarray:
-    return hashes >> np.uint64(64 - FILTER_BITS)
-
-
-def _window_rows(texts: DataFrame, key: str, keep: object = None) -> DataFrame:
+def _window_rows(texts: DataFrame, key: str, keep: Broadcast | None = None) -> DataFrame:
     """Windows of every text: key, hash, at (which window) and slots, the values behind the window's tokens.
 
-    ``keep``: a broadcast bit filter; windows outside it are left out.
+    ``keep``: a bit filter; windows that don't pass it are left out.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = None if keep is None else np.frombuffer(keep.value, "uint8")
         for batch in batches:
             keys, hashes, places, slots = [], [], [], []
             for id_, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 tokens, values = template(text)
                 found = _windows(tokens)
                 at = np.arange(len(found))
-                if wanted is not None:
-                    bits = _slot(found)
-                    at = at[(wanted[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype("uint8")) & 1 == 1]
+                if keep is not None:
+                    at = at[passes(keep, found)]
                 keys += [id_] * len(at)
                 hashes.append(found[at].view("int64"))
                 places.append(at)
@@ -123,11 +116,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_share: float =
     nothing.  An item shorter than a window must be a document's whole text.
     """
     items = saved(_window_rows(benchmark.select(F.col("item_id").cast("long"), whole_text("text")), "item_id"), "benchmark_windows")
-    bits = np.zeros(1 << (FILTER_BITS - 3), "uint8")
-    # the filter needs only the leading bits of the hashes, so its input is bounded as well
-    places = items.select(F.shiftrightunsigned("hash", 64 - FILTER_BITS).cast("int").alias("bit")).distinct().toPandas()["bit"].to_numpy()
-    np.bitwise_or.at(bits, places >> 3, (1 << (places & 7)).astype("uint8"))
-    keep = docs.sparkSession.sparkContext.broadcast(bits.tobytes())
+    keep = bit_filter(items, F.col("hash"))
     found = _window_rows(docs.select(F.col("doc_id").cast("long"), whole_text("text")), "doc_id", keep)
 
     sizes = items.groupBy("item_id").agg(F.countDistinct("at").alias("windows"))
