@@ -14,6 +14,7 @@ cost about a thousand comparisons, not half a million.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -195,6 +196,15 @@ def _may_be_similar(pairs: DataFrame) -> DataFrame:
     return counted.where(most * (100 + PERCENT) >= PERCENT * (F.col("n_a") + F.col("n_b")))
 
 
+def _pivot_pairs(entries: DataFrame, order: Column) -> DataFrame:
+    """Pairs of the first document, by ``order``, of each shingle's first component with those in other components."""
+    pivots = entries.groupBy("token").agg(
+        F.min(F.struct("root", order.alias("order"), "id", "n")).alias("p"), F.max("root").alias("high")
+    )
+    pairs = entries.join(pivots.where("p.root < high").select("token", "p"), "token").where("root != p.root")
+    return _may_be_similar(_ordered(pairs, "id", "n", "p.id", "p.n")).select("a", "b")
+
+
 def similar_components(docs: DataFrame) -> DataFrame:
     """For every document (doc_id, text) the component of similar documents that it belongs to.
 
@@ -228,13 +238,13 @@ def similar_components(docs: DataFrame) -> DataFrame:
     shared = tokens.groupBy("token").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     entries = saved(tokens.join(shared.select("token"), "token").join(firsts, "id"), "shingle_entries")
 
-    # link the documents at each shingle to one of them
-    now = _with_roots(entries, connected(links))
-    pivots = now.groupBy("token").agg(F.min(F.struct("root", "id", "n")).alias("p"), F.max("root").alias("high"))
-    pairs = now.join(pivots.where("p.root < high").select("token", "p"), "token").where("root != p.root")
-    pairs = _may_be_similar(_ordered(pairs, "id", "n", "p.id", "p.n"))
-    links = saved(links.unionByName(_verified(pairs, docs)), "links")
+    # link the documents at each shingle to one of them, then the rest to others of the component found so far
     roots = connected(links)
+    for orders in ((F.col("id"),), (-F.col("id"), F.xxhash64("id"))):
+        now = _with_roots(entries, roots)
+        pairs = functools.reduce(DataFrame.unionByName, (_pivot_pairs(now, order) for order in orders)).distinct()
+        links = saved(links.unionByName(_verified(pairs, docs)), "links")
+        roots = connected(links)
 
     # what is still apart is compared in full, member by member
     now = _with_roots(entries, roots)
