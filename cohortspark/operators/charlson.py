@@ -51,9 +51,9 @@ def load_mapping(raw: DataFrame, warn: bool = True) -> DataFrame:
     return out
 
 
-def warn_unusable(mapping: DataFrame, limit: int = 1000) -> None:
+def warn_unusable(mapping: DataFrame) -> None:
     """Log mapping rows whose prefix can never match a real code (a small code table)."""
-    bad = mapping.filter("unusable").select("priority", "category", "dx_clean").orderBy("priority").limit(limit).collect()
+    bad = mapping.filter("unusable").select("priority", "category", "dx_clean").orderBy("priority").collect()
     if bad:
         log.warning(
             "Charlson mapping: %d prefixes can never match (%s)",
@@ -113,7 +113,7 @@ def match_codes(codes: DataFrame, mapping: DataFrame, keys=()) -> DataFrame:
         .agg(F.min("priority").alias("priority"))
     )
     by_priority = rows.select("priority", "category", "score").dropDuplicates(["priority"])
-    return best.join(F.broadcast(by_priority), "priority").select(*keys, "dx", "priority", "category", "score")
+    return best.join(by_priority, "priority").select(*keys, "dx", "priority", "category", "score")
 
 
 def prefix_match(diagnosis: DataFrame, mapping: DataFrame) -> DataFrame:

@@ -213,11 +213,9 @@ def first_category_date(long_form: DataFrame) -> DataFrame:
     ).select(*PATIENT_KEY, "syn_pt_id", F.col("_m.d").alias("first_date"), F.col("_m.c").alias("ccsr_category"))
 
 
-def definition_categories(definition: DataFrame, limit: int = 10_000) -> list[str]:
+def definition_categories(definition: DataFrame) -> list[str]:
     """Sorted category names of a loaded definition (a small code table)."""
-    rows = definition.select("ccsr_category").distinct().orderBy("ccsr_category").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"definition has more than {limit} categories; use the long form")
+    rows = definition.select("ccsr_category").distinct().orderBy("ccsr_category").collect()
     return [r.ccsr_category for r in rows]
 
 

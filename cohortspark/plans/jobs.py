@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.bands import onset_interval
 from ..functions.patient import PATIENT_KEY, synthetic_patient_id
 from ..operators import approx, charlson, cohort, indications, pasc, quality
 from ..operators.crosstab import status_crosstab
@@ -117,6 +118,12 @@ def index_event_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def index_events_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index patients per site and calendar month of the index date: the curve of cohort entry."""
+    month = [F.year("index_date").alias("year"), F.month("index_date").alias("month")]
+    return study_index_events(spark, data_dir).groupBy("site", *month).agg(F.count(F.lit(1)).alias("n_patients"))
+
+
 def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct patients per site at each step: any row, in period, in cohort, indexed."""
     ia = Tables(spark, data_dir).index_all
@@ -236,6 +243,14 @@ def pasc_all(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pasc_onset_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New conditions under the current rules per category and onset band, with an 'All' band per category."""
+    onsets = pasc_all(spark, data_dir).select("ccsr_category", onset_interval("days_incidence").alias("onset_interval"))
+    bands = onsets.groupBy("ccsr_category", "onset_interval").agg(F.count(F.lit(1)).alias("n_patients"))
+    totals = bands.groupBy("ccsr_category").agg(F.sum("n_patients").alias("n_patients"))
+    return bands.unionByName(totals.withColumn("onset_interval", F.lit("All")))
+
+
 def pasc_category_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legacy window: smallest offset per patient and category (long matrix)."""
     return _study(spark, data_dir).pasc_long(legacy=True).select("syn_pt_id", "ccsr_category", "min_days")

@@ -43,12 +43,17 @@ def stream_table(spark: SparkSession, source: str, table: str, glob: str | None
 
 
 def stream_from_data_dir(spark: SparkSession, data_dir: str, table: str, **kw) -> DataFrame:
-    """Stream the file ``<data_dir>/<table>.parquet`` of a folder holding one file per table.
+    """Stream the table ``<data_dir>/<table>.parquet``, a single file or a dataset folder of several.
 
     A landing folder that holds only this table's files is streamed with
     ``stream_table(spark, folder, table)`` instead.
     """
-    return stream_table(spark, data_dir.rstrip("/"), table, glob=f"{table}.parquet", **kw)
+    root, name = data_dir.rstrip("/"), f"{table}.parquet"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/{name}")
+    status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+    if status.isDirectory():
+        return stream_table(spark, f"{root}/{name}", table, **kw)
+    return stream_table(spark, root, table, glob=name, **kw)
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -7,6 +7,7 @@ from builders import DEMOGRAPHIC
 
 from cohortspark.sources import extract
 from cohortspark.sources.schema import SchemaError, conform, require_columns
+from cohortspark.sources.tables import Tables
 
 
 def demo(spark):
@@ -193,3 +194,23 @@ def test_rerun_replaces_only_the_sites_it_writes(spark, tmp_path):
     back = extract.read_sites(spark, out, ["aaa", "bbb"])
     counts = {r.site: r["count"] for r in back.groupBy("site").count().collect()}
     assert counts == {"aaa": 1, "bbb": 1}
+
+
+def test_refresh_empties_a_site_whose_records_are_gone(spark, small_dir, tmp_path):
+    out, tables = str(tmp_path / "index"), Tables(spark, small_dir)
+    before = extract.index_all_refresh(tables, out).groupBy("site").count().collect()
+    gone = before[0].site
+    fewer = Tables(spark, str(tmp_path / "tables"))
+    for name in ("lab_result_cm", "diagnosis", "prescribing", "covid_tests", "code_sets"):
+        table = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        kept = table.where(f"site != '{gone}'") if "site" in table.columns else table
+        kept.write.parquet(str(tmp_path / "tables" / f"{name}.parquet"))
+    after = extract.index_all_refresh(fewer, out)
+    assert after.where(f"site = '{gone}'").isEmpty() and not after.isEmpty()
+
+
+def test_a_column_of_one_site_survives_per_site_saving(spark, tmp_path):
+    table, out = demo(spark), str(tmp_path / "per_site")
+    frames = {"aaa": table.where("site = 'aaa'"), "bbb": table.where("site = 'bbb'").selectExpr("*", "'x' AS extra")}
+    extract.extract_per_site(spark, frames, frames.get, out)
+    assert {(r.site, r.extra) for r in extract.read_sites(spark, out, frames).collect()} == {("aaa", None), ("bbb", "x")}

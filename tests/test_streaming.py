@@ -112,3 +112,13 @@ def test_failed_batch_is_replayed_without_double_counting(spark, tables, tmp_pat
         F.count_distinct(F.concat("site", F.lit("_"), "patid")).alias("n_patients"),
     )
     assert collect_sorted(got) == collect_sorted(want)
+
+
+def test_streams_read_a_table_of_several_files(spark, small_dir, tmp_path):
+    folder = str(tmp_path)
+    for name in os.listdir(small_dir):
+        if name != "diagnosis.parquet":
+            os.symlink(os.path.join(small_dir, name), os.path.join(folder, name))
+    spark.read.parquet(f"{small_dir}/diagnosis.parquet").repartition(3).write.parquet(f"{folder}/diagnosis.parquet")
+    several = sj.diagnosis_stream_dedupe(spark, folder)
+    assert several.count() == sj.diagnosis_stream_dedupe(spark, small_dir).count() > 0
