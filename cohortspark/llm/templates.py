@@ -8,12 +8,12 @@ consistently from the question to the document.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
-import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,50 +28,147 @@ UNITS = (
 ).split()
 
 WINDOW = 8
-_TOKEN = regex.compile(
-    r"(?P<number>[$€£]?\p{N}+(?:[.,:/]\p{N}+)*%?)|(?P<word>\p{L}+(?:['’]\p{L}+)*)|(?P<stop>[.!?:;|\n])"
-)
-_UNITS = frozenset(UNITS)
 _WINDOWS = "hash long, at int, slots array<string>"
 
+# What a character is, as bits.
+_LETTER, _UPPER, _LOWER, _DIGIT, _STOP, _APOSTROPHE, _JOINER, _CURRENCY, _PERCENT = (1 << i for i in range(9))
+_CLASSES = {
+    _LETTER: r"\p{L}",
+    _UPPER: r"\p{Lu}",
+    _LOWER: r"[\p{Ll}\p{Lt}]",
+    _DIGIT: r"\p{N}",
+    _STOP: r"[.!?:;|\n]",
+    _APOSTROPHE: "['’]",
+    _JOINER: "[.,:/]",  # inside a number
+    _CURRENCY: "[$€£]",
+    _PERCENT: "%",
+}
+_PLACEHOLDERS = {"number": 1, "unit": 2, "name": 3}  # and the hash of each
+_BASE = 0x9E3779B97F4A7C15
+_PART_CHARS = 1 << 16  # short texts are joined, and long ones cut, to about this size
 
-def template(text: str) -> tuple[list[str], list[str]]:
-    """Template tokens of a text, and the value behind each: empty for ordinary words.
+
+@functools.cache
+def _characters() -> tuple[np.ndarray, np.ndarray]:
+    """For every code point, its bits and a random number that is the same for both cases of a letter."""
+    every = "".join(map(chr, range(0x110000)))
+    bits, codes = np.zeros(len(every), "uint16"), np.arange(1, len(every) + 1, dtype="uint64")
+    for bit, pattern in _CLASSES.items():
+        for found in regex.finditer(f"{pattern}+", every):
+            bits[found.start() : found.end()] |= bit
+    for place in np.flatnonzero(bits & _UPPER):
+        codes[place] = ord(every[place].lower()[0]) + 1
+    for shift in (31, 29):
+        codes = codes * np.uint64(0xD6E8FEB86659FD93)
+        codes ^= codes >> np.uint64(shift)
+    return bits, codes
+
+
+@functools.cache
+def _powers(base: int, size: int) -> np.ndarray:
+    return np.cumprod(np.full(size, base, "uint64"))
+
+
+def _pieces(text: str) -> tuple[np.ndarray, ...]:
+    """Words, numbers and sentence ends of a text: start, end, bits and hash of each.
+
+    The bits are those of its last character, with ``_UPPER`` if it begins with a
+    capital and isn't all in capitals.
+    """
+    bits, codes = _characters()
+    chars = np.frombuffer(text.encode("utf-32-le"), "uint32")
+    around = np.zeros(len(chars) + 2, "uint16")
+    around[1:-1] = bits[chars]
+    before, here, after = around[:-2], around[1:-1], around[2:]
+    both = before & after
+    word = (here & _LETTER > 0) | (here & _APOSTROPHE > 0) & (both & _LETTER > 0)
+    sign, percent = (here & _CURRENCY > 0) & (after & _DIGIT > 0), (here & _PERCENT > 0) & (before & _DIGIT > 0)
+    number = (here & _DIGIT > 0) | (here & _JOINER > 0) & (both & _DIGIT > 0) | sign | percent
+    stop = (here & _STOP > 0) & ~number
+
+    kind = (word * _LETTER + number * _DIGIT + stop * _STOP).astype("uint16")
+    new = stop | sign
+    new[:1] = True
+    new[1:] |= (kind[1:] != kind[:-1]) | percent[:-1]
+    start = np.flatnonzero(new)
+    end = np.append(start[1:], len(chars))
+    filled = kind[start] > 0
+    start, end = start[filled], end[filled]
+
+    # the sum of code * base^place over a piece, moved to place 0; all modulo 2^64
+    size = 1 << len(chars).bit_length()
+    sums, small = np.zeros(len(chars) + 1, "uint64"), np.zeros(len(chars) + 1, "int32")
+    np.cumsum(codes[chars] * _powers(_BASE, size)[: len(chars)], out=sums[1:])
+    np.cumsum(here & _LOWER > 0, out=small[1:])
+    hashes = (sums[end] - sums[start]) * _powers(pow(_BASE, -1, 1 << 64), size)[start]
+    capital = (here[start] & _UPPER > 0) & (small[end] > small[start])
+    return start, end, kind[start] | capital * np.uint16(_UPPER), hashes
+
+
+@functools.cache
+def _unit_hashes() -> np.ndarray:
+    return _pieces(" ".join(UNITS))[-1]
+
+
+def _parts(text: str) -> Iterator[tuple[int, str]]:
+    """A text in parts cut at spaces, each with its place."""
+    at = 0
+    while at < len(text):
+        end = text.find(" ", at + _PART_CHARS)
+        end = len(text) if end < 0 else end
+        yield at, text[at:end]
+        at = end
+
+
+def template(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of a text's template tokens, and the span (start, end) behind each: empty for ordinary words.
 
     A name is a capitalised word that doesn't start a sentence and isn't all in
-    capitals.  A unit counts only after a number.
+    capitals.  A unit counts only right after a number.
+    """
+    found = [(start + at, end + at, bits, hashes) for at, part in _parts(text or " ") for start, end, bits, hashes in [_pieces(part)]]
+    start, end, bits, hashes = map(np.concatenate, zip(*found, strict=True))
+    before = np.full(len(bits), _STOP, "uint16")
+    before[1:] = bits[:-1]
+    tokens = bits & _STOP == 0
+    start, end, bits, hashes, before = (column[tokens] for column in (start, end, bits, hashes, before))
+
+    number = bits & _DIGIT > 0
+    unit = (before & _DIGIT > 0) & ~number
+    unit[unit] = np.isin(hashes[unit], _unit_hashes())
+    name = (bits & _UPPER > 0) & (before & _STOP == 0) & ~unit
+    for kind, where in (("number", number), ("unit", unit), ("name", name)):
+        hashes[where] = _PLACEHOLDERS[kind]
+    return hashes, np.column_stack([start, np.where(number | unit | name, end, start)])
+
+
+def _windows(words: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows of template tokens that lie in one text, given each token's text: first token, number in its text, hash.
+
+    A text shorter than a window is a single one.
     """
-    tokens, values, sentence_start = [], [], True
-    for found in _TOKEN.finditer(text):
-        kind, value = found.lastgroup, found[0]
-        if kind == "stop":
-            sentence_start = True
-            continue
-        if kind == "number":
-            token = "<number>"
-        elif tokens and tokens[-1] == "<number>" and value.lower() in _UNITS:
-            token = "<unit>"
-        elif not sentence_start and value[0].isupper() and not value.isupper():
-            token = "<name>"
-        else:
-            token, value = value.lower(), ""
-        tokens.append(token)
-        values.append(value)
-        sentence_start = False
-    return tokens, values
-
-
-def _windows(tokens: list[str]) -> np.ndarray:
-    """A 64-bit hash of every window of template tokens; a shorter text is a single window."""
-    words = np.fromiter((xxhash.xxh3_64_intdigest(t) for t in tokens), "uint64", len(tokens))
-    width = min(WINDOW, len(words))
-    if not width:
-        return words
-    mixed = np.zeros(len(words) - width + 1, "uint64")
-    for i in range(width):
-        mixed = (mixed ^ words[i : i + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
-        mixed ^= mixed >> np.uint64(29)
-    return mixed
+    place, begins = np.arange(len(words)), np.diff(of, prepend=-1) != 0
+    kept, mixed = begins.copy(), np.zeros(len(words), "uint64")
+    for i in range(min(WINDOW, len(words))):
+        head = len(words) - i
+        inside = of[i:] == of[:head]
+        step = (mixed[:head] ^ words[i:]) * np.uint64(_BASE)
+        step ^= step >> np.uint64(29)
+        mixed[:head] = np.where(inside, step, mixed[:head])
+        if i == WINDOW - 1:
+            kept[:head] |= inside
+    number = place - np.maximum.accumulate(np.where(begins, place, 0))
+    return place[kept], number[kept], mixed[kept]
+
+
+def _groups(texts: list[str]) -> Iterator[tuple[int, int]]:
+    """Ranges of texts that together have about ``_PART_CHARS`` characters, or are a single longer text."""
+    low = size = 0
+    for high, text in enumerate(texts, 1):
+        size += len(text)
+        if size >= _PART_CHARS or high == len(texts):
+            yield low, high
+            low, size = high, 0
 
 
 def _window_rows(texts: DataFrame, key: str, keep: Broadcast | None = None) -> DataFrame:
@@ -80,28 +177,32 @@ def _window_rows(texts: DataFrame, key: str, keep: Broadcast | None = None) -> D
     ``keep``: a bit filter; windows that don't pass it are left out.
     """
 
+    def windows(keys: pa.Array, texts: list[str]) -> pa.RecordBatch:
+        joined = "\n".join(texts)  # a line's end also ends a sentence
+        tokens, spans = template(joined)
+        of = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), spans[:, 0], "right")
+        first, at, hashes = _windows(tokens, of)
+        if keep is not None:
+            passed = passes(keep, hashes)
+            first, at, hashes = first[passed], at[passed], hashes[passed]
+        slots = [
+            [joined[a:b] for a, b in spans[i : i + WINDOW][of[i : i + WINDOW] == of[i]].tolist()] for i in first.tolist()
+        ]
+        return pa.RecordBatch.from_arrays(
+            [
+                keys.take(pa.array(of[first])).cast(pa.int64()),
+                pa.array(hashes.view("int64")),
+                pa.array(at.astype("int32")),
+                pa.array(slots, pa.list_(pa.string())),
+            ],
+            [key, "hash", "at", "slots"],
+        )
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, hashes, places, slots = [], [], [], []
-            for id_, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                tokens, values = template(text)
-                found = _windows(tokens)
-                at = np.arange(len(found))
-                if keep is not None:
-                    at = at[passes(keep, found)]
-                keys += [id_] * len(at)
-                hashes.append(found[at].view("int64"))
-                places.append(at)
-                slots += [values[i : i + WINDOW] for i in at]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(keys, pa.int64()),
-                    pa.array(np.concatenate(hashes or [np.empty(0)]).astype("int64")),
-                    pa.array(np.concatenate(places or [np.empty(0)]).astype("int32")),
-                    pa.array(slots, pa.list_(pa.string())),
-                ],
-                [key, "hash", "at", "slots"],
-            )
+            texts = batch.column(1).to_pylist()
+            for low, high in _groups(texts):
+                yield windows(batch.column(0).slice(low, high - low), texts[low:high])
 
     return texts.mapInArrow(cut, f"{key} long, {_WINDOWS}")
 
