@@ -19,7 +19,6 @@ from ..functions.bands import charlson_age_points, charlson_band
 from ..functions.demographics import age_years
 from ..functions.patient import PATIENT_KEY
 from ..sources.schema import require_columns
-from .joins import bounded_broadcast
 
 log = logging.getLogger("cohortspark")
 
@@ -102,10 +101,7 @@ def match_codes(codes: DataFrame, mapping: DataFrame, keys=()) -> DataFrame:
     category and score are then looked up in the broadcast mapping.
     """
     keys = list(keys)
-    rows = bounded_broadcast(
-        mapping.select(F.col("dx_clean").alias("_prefix"), "priority", "category", "score"),
-        what="Charlson mapping",
-    )
+    rows = mapping.select(F.col("dx_clean").alias("_prefix"), "priority", "category", "score")
     best = (
         _prefixes(codes.select(*keys, "dx"))
         .join(rows.select("_prefix", "priority"), "_prefix")
@@ -145,7 +141,7 @@ def patient_categories(codes: DataFrame, mapping: DataFrame) -> DataFrame:
     """Per patient, each matched category once, weighted by the category's last line."""
     matched = match_codes(codes, mapping, keys=[*PATIENT_KEY, "syn_pt_id"])
     cats = matched.select(*PATIENT_KEY, "syn_pt_id", "category").distinct()
-    weights = bounded_broadcast(category_weights(mapping), what="Charlson categories")
+    weights = category_weights(mapping)
     return cats.join(weights, "category").select(*PATIENT_KEY, "syn_pt_id", "category", "score")
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ..functions.patient import as_date, parse_date_text, synthetic_patient_id
 from ..sources.schema import require_columns
-from .joins import bounded_broadcast
 
 # Lab results read as a positive SARS-CoV-2 test; any other value is negative.
 POSITIVE_RESULTS = ["POSITIVE", "DETECTED", "PRESUMPTIVE POSITIVE"]
@@ -64,7 +63,7 @@ def lab_indications(lab_result_cm: DataFrame, codes: DataFrame) -> DataFrame:
     """One 'lab' row per lab result whose code is a COVID-19 test code; repeats kept."""
     require_columns(lab_result_cm, ["site", "patid", "lab_loinc", "result_date", "result_qual"], "lab_result_cm")
     labs = lab_result_cm.filter(F.col("patid").isNotNull()).join(
-        bounded_broadcast(codes, what="covid test codes"),
+        codes,
         F.col("lab_loinc") == F.col("code"),
         "left_semi",
     )
@@ -75,7 +74,7 @@ def dx_indications(diagnosis: DataFrame, codes: DataFrame) -> DataFrame:
     """One 'covid_dx' row per diagnosis whose code exactly equals a COVID-19 code."""
     require_columns(diagnosis, ["site", "patid", "dx", "admit_date", "enc_type"], "diagnosis")
     dx = diagnosis.filter(F.col("patid").isNotNull()).join(
-        bounded_broadcast(codes, what="covid diagnosis codes"), F.col("dx") == F.col("code"), "left_semi"
+        codes, F.col("dx") == F.col("code"), "left_semi"
     )
     return _shape(dx, F.col("admit_date"), "covid_dx", enc_type=F.col("enc_type"))
 
@@ -91,7 +90,7 @@ def paxlovid_indications(prescribing: DataFrame, codes: DataFrame, first_date=PA
         start = parse_date_text(start)
     rx = (
         prescribing.filter(F.col("patid").isNotNull())
-        .join(bounded_broadcast(codes, what="antiviral codes"), F.col("rxnorm_cui") == F.col("code"), "left_semi")
+        .join(codes, F.col("rxnorm_cui") == F.col("code"), "left_semi")
         .withColumn("_start", start)
         .filter(F.col("_start") >= F.lit(as_date(first_date)))
     )

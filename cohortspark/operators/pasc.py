@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from ..functions.bands import onset_interval, pasc_status, year_month
 from ..functions.patient import PATIENT_KEY, as_date
 from ..sources.schema import require_columns
-from .joins import bounded_broadcast
 
 
 @dataclass(frozen=True)
@@ -67,7 +66,7 @@ def coded_diagnoses(diagnosis: DataFrame, definition: DataFrame, end=None, categ
     dx = diagnosis.filter(F.col("patid").isNotNull() & F.col("admit_date").isNotNull())
     if end is not None:
         dx = dx.filter(F.col("admit_date") <= F.lit(as_date(end)))
-    codes = bounded_broadcast(definition_codes(definition, category), what="PASC definition")
+    codes = definition_codes(definition, category)
     # Distinct before any shuffle by patient: repeats collapse map-side, and even
     # a patient holding a large share of all rows reaches the patient join as at
     # most (codes x days) rows, spread over tasks by code and date.
@@ -231,6 +230,6 @@ def wide_matrix(long_form: DataFrame, value: str, categories: list[str]) -> Data
 def crosswalk(onsets: DataFrame, systems: DataFrame) -> DataFrame:
     """Attach organ system and colour to each category; null when the category has none."""
     require_columns(systems, ["ccsr_category", "system", "color"], "pasc_systems")
-    sys_small = bounded_broadcast(systems.select("ccsr_category", "system", "color"), what="pasc_systems")
+    sys_small = systems.select("ccsr_category", "system", "color")
     return onsets.join(sys_small, "ccsr_category", "left")
 

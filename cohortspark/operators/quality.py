@@ -78,8 +78,10 @@ def site_data_quality(tables: dict[str, DataFrame], demographic: DataFrame) -> D
 def extract_profile(extract: DataFrame, n_columns: int) -> DataFrame:
     """Rows, distinct patients and sites per site, plus an overall row with site null."""
     pid = F.col("syn_pt_id") if "syn_pt_id" in extract.columns else synthetic_patient_id()
-    rolled = extract.select("site", pid.alias("_pid")).rollup("site").agg(
-        F.count(F.lit(1)).alias("n_rows"),
+    # one row per patient before the rollup, which repeats its input for every total
+    per_patient = extract.groupBy("site", pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_rows"))
+    rolled = per_patient.rollup("site").agg(
+        F.sum("_rows").alias("n_rows"),
         F.count_distinct("_pid").alias("n_patients"),
         F.count_distinct("site").cast("int").alias("n_sites"),
         F.grouping("site").alias("_all"),

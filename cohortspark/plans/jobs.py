@@ -17,8 +17,8 @@ from ..functions.patient import PATIENT_KEY, synthetic_patient_id
 from ..operators import approx, charlson, cohort, indications, pasc, quality
 from ..operators.crosstab import status_crosstab
 from ..operators.demographics import clean_demographics
-from ..operators.joins import bounded_broadcast
 from ..sources import codesets
+from ..sources.storage import run_dir, save_parquet
 from ..sources.tables import Tables
 from .study import Study, StudyParams
 
@@ -392,6 +392,14 @@ def charlson_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return _study(spark, data_dir).charlson_categories().select("syn_pt_id", "category", "score")
 
 
+def charlson_category_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charlson categories as a wide table: one row per scored patient, one weight column per category of the mapping."""
+    study = _study(spark, data_dir)
+    names = study.tables.charlson_mapping.where("category IS NOT NULL").select("category").distinct().orderBy("category")
+    categories = [row.category for row in names.collect()]  # of a code table
+    return study.charlson_categories().groupBy("syn_pt_id").pivot("category", categories).agg(F.max("score"))
+
+
 def charlson_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charlson score and band per scored index patient (mapping as shipped; warns)."""
     return _study(spark, data_dir).charlson_index().select("syn_pt_id", "CCI_score", "CCI_category")
@@ -413,6 +421,7 @@ def charlson_age_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
     adjusted = charlson.age_adjusted(study.charlson_index(), study.index(), study.tables.demographic).select(
         "syn_pt_id", "CCI_score", "CCI_category", "age_score", "CCI_score_age_based", "CCI_category_age_based"
     )
+    adjusted = save_parquet(adjusted, run_dir(spark, "charlson_age_adjusted"))  # computed once for report and result
     charlson.report_missing_age(adjusted)
     return adjusted
 
@@ -420,8 +429,8 @@ def charlson_age_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
 def charlson_by_pasc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index patients by Charlson band and legacy PASC status, with totals."""
     study = _study(spark, data_dir)
-    joined = study.pasc_patients().select("syn_pt_id", "pasc_yn").join(
-        study.charlson_cohort_scores().select("syn_pt_id", "CCI_category"), "syn_pt_id"
+    joined = study.pasc_patients().select(*PATIENT_KEY, "syn_pt_id", "pasc_yn").join(
+        study.charlson_cohort_scores().select(*PATIENT_KEY, "CCI_category"), PATIENT_KEY
     )
     return status_crosstab(joined, "CCI_category")
 
@@ -433,8 +442,8 @@ def pasc_by_index_type(spark: SparkSession, data_dir: str) -> DataFrame:
     entered through a diagnosis develop new conditions at different rates.
     """
     study = _study(spark, data_dir)
-    joined = study.pasc_patients().select("syn_pt_id", "pasc_yn").join(
-        study.index().select("syn_pt_id", "index_type"), "syn_pt_id"
+    joined = study.pasc_patients().select(*PATIENT_KEY, "syn_pt_id", "pasc_yn").join(
+        study.index().select(*PATIENT_KEY, "index_type"), PATIENT_KEY
     )
     return status_crosstab(joined, "index_type")
 
@@ -536,7 +545,7 @@ def covid_pasc_study(spark: SparkSession, data_dir: str) -> DataFrame:
 def ari_code_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diagnoses that are acute respiratory infection codes, with the code description."""
     t = Tables(spark, data_dir)
-    lookup = bounded_broadcast(codesets.ari_lookup(t.ari_mapping), what="ARI codes")
+    lookup = codesets.ari_lookup(t.ari_mapping)
     return t.diagnosis.join(lookup, F.col("dx") == F.col("concept_code")).select(
         "diagnosisid", "site", synthetic_patient_id().alias("syn_pt_id"), "admit_date", "dx", "concept_name"
     )

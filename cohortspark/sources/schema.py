@@ -8,7 +8,7 @@ through untouched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
@@ -113,6 +113,17 @@ def require_columns(df: DataFrame, columns, what: str = "input") -> DataFrame:
     return df
 
 
+def _number(name: str, dtype: DataType) -> Column:
+    """The column as ``dtype``; blank text is null, and other text that is no number fails the job.
+
+    Null ids would make different records look alike, so they are never made silently.
+    """
+    value, text = F.col(name).try_cast(dtype), F.col(name).cast("string")
+    unreadable = value.isNull() & (F.trim(text) != "")
+    error = F.raise_error(F.concat(F.lit(f"column {name} holds no {dtype.simpleString()}: "), text))
+    return F.when(unreadable, error).otherwise(value).alias(name)
+
+
 def declared(df: DataFrame, table: str) -> DataFrame:
     """Check a site table against its declared schema and cast drifted types.
 
@@ -132,7 +143,7 @@ def declared(df: DataFrame, table: str) -> DataFrame:
         elif dtype == _DATE and types[name] == "string":
             out.append(parse_date_text(name).alias(name))
         else:
-            out.append(F.col(name).try_cast(dtype).alias(name))
+            out.append(_number(name, dtype))
     extra = [F.col(c) for c in df.columns if c not in dict(schema)]
     return df.select(*out, *extra)
 
@@ -142,8 +153,8 @@ def conform(df: DataFrame, registry: dict[str, DataType] | None = None) -> DataF
 
     Date text becomes a date when it is 'yyyy-MM-dd' (optionally followed by
     ' 00:00:00') and names a real day; anything else becomes null rather than
-    failing the job.  Numbers that cannot be read also become null.  Strings are
-    never trimmed or recoded.
+    failing the job.  Text in a number column that is no number fails the job.
+    Strings are never trimmed or recoded.
     """
     registry = TYPE_REGISTRY if registry is None else registry
     types = dict(df.dtypes)
@@ -157,5 +168,5 @@ def conform(df: DataFrame, registry: dict[str, DataType] | None = None) -> DataF
         elif target == _STRING:
             cols.append(F.col(name).cast(_STRING).alias(name))
         else:
-            cols.append(F.col(name).try_cast(target).alias(name))
+            cols.append(_number(name, target))
     return df.select(*cols)

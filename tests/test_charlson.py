@@ -95,3 +95,12 @@ def test_age_points_and_bands(spark):
     assert [r.p for r in df.select(charlson_age_points("age").alias("p")).collect()] == [p for _, p in ages]
     scores = spark.createDataFrame([(s,) for s in [0, 1, 3, 4, 12, None]], "s int")
     assert [r.b for r in scores.select(charlson_band("s").alias("b")).collect()] == ["0", "1-3", "1-3", "4+", "4+", None]
+
+
+def test_the_wide_category_table_holds_every_weight(spark, small_dir):
+    from cohortspark.plans import jobs
+
+    long_form = {(r.syn_pt_id, r.category): r.score for r in jobs.charlson_categories(spark, small_dir).collect()}
+    wide = [row.asDict() for row in jobs.charlson_category_matrix(spark, small_dir).collect()]
+    cells = {(row["syn_pt_id"], c): v for row in wide for c, v in row.items() if c != "syn_pt_id" and v is not None}
+    assert cells == long_form

@@ -62,7 +62,7 @@ def test_resumable_extraction_neither_loses_nor_repeats_sites(spark, tmp_path):
     reader = extract.table_site_reader(table)
     out = str(tmp_path / "out")
     sites = ["aaa", "bbb", "ccc"]
-    first = extract.extract_resumable(spark, sites, reader, out, stop_after=1)
+    first = extract.extract_resumable(spark, sites[:1], reader, out)
     assert {r.site for r in first.collect()} == {"aaa"}
 
     calls = []
@@ -214,3 +214,49 @@ def test_a_column_of_one_site_survives_per_site_saving(spark, tmp_path):
     frames = {"aaa": table.where("site = 'aaa'"), "bbb": table.where("site = 'bbb'").selectExpr("*", "'x' AS extra")}
     extract.extract_per_site(spark, frames, frames.get, out)
     assert {(r.site, r.extra) for r in extract.read_sites(spark, out, frames).collect()} == {("aaa", None), ("bbb", "x")}
+
+
+def test_a_site_without_a_required_column_fails_the_extraction(spark, tmp_path):
+    table = demo(spark)
+    frames = {"aaa": table.where("site = 'aaa'"), "bbb": table.where("site = 'bbb'").drop("race")}
+    with pytest.raises(SchemaError):
+        extract.extract_sites(frames, frames.get, str(tmp_path / "out"), required=["race"])
+
+
+def test_an_unreachable_site_is_recorded_next_to_the_data(spark, tmp_path):
+    def reader(site):
+        if site == "bbb":
+            raise IOError("connection refused")  # a made-up outage
+        return demo(spark).where(f"site = '{site}'")
+
+    out = str(tmp_path / "out")
+    assert {r.site for r in extract.extract_sites(["aaa", "bbb"], reader, out).collect()} == {"aaa"}
+    status = {r.site: r.ok for r in spark.read.parquet(f"{out}/{extract.SITE_STATUS}").collect()}
+    assert status == {"aaa": True, "bbb": False}
+
+
+def test_text_in_a_number_column_fails_instead_of_becoming_null(spark):
+    ids = spark.createDataFrame([("12",), (" ",), (None,)], "encounterid string")
+    assert [r.encounterid for r in conform(ids).collect()] == [12, None, None]
+    with pytest.raises(Exception, match="encounterid holds no bigint: A17"):
+        conform(ids.selectExpr("'A17' AS encounterid")).collect()
+
+
+def test_profile_counts_rows_and_patients(spark):
+    from cohortspark.operators.quality import extract_profile
+
+    got = {(r.site, r.n_rows, r.n_patients, r.n_sites) for r in extract_profile(demo(spark), 6).collect()}
+    assert got == {("aaa", 2, 1, 1), ("bbb", 1, 1, 1), ("ccc", 1, 1, 1), (None, 4, 3, 3)}
+
+
+def test_a_saved_extract_comes_back_whole(spark, small_dir):
+    back = extract.saved_table_scan_job(spark, small_dir)
+    table = Tables(spark, small_dir).demographic
+    assert back.count() == table.count() and dict(back.dtypes)["birth_date"] == "date"
+    assert back.where("birth_date IS NOT NULL").count() == table.where("birth_date IS NOT NULL").count()
+
+
+def test_the_site_scan_leaves_no_views(spark, small_dir):
+    before = {t.name for t in spark.catalog.listTables()}
+    assert not extract.site_sql_scan_job(spark, small_dir).isEmpty()
+    assert {t.name for t in spark.catalog.listTables()} == before

@@ -29,14 +29,14 @@ def test_diagnosis_scan_is_pruned_and_filtered(spark, small_dir):
 
 @pytest.mark.parametrize("job", [jobs.pasc_all, jobs.charlson_index, jobs.pre_index_diagnoses, jobs.index_offsets],
                          ids=lambda j: j.__name__)
-def test_diagnoses_are_reduced_before_the_patient_shuffle(spark, small_dir, job):
+def test_diagnoses_are_reduced_before_the_patient_shuffle(spark, data_root, job):
     """With the index too large to broadcast, diagnoses reach the patient join already aggregated."""
     import re
 
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")  # between the code tables and the index
     try:
-        lines = plan_of(job(spark, small_dir)).splitlines()
+        lines = plan_of(job(spark, f"{data_root}/sf0.1")).splitlines()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     join = next(i for i, line in enumerate(lines) if "SortMergeJoin" in line)
