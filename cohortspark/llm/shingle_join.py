@@ -130,9 +130,13 @@ def _texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return texts.mapInArrow(select, "id long, text string")
 
 
+# Many pairs in a row have one text in common.
+_recent_shingles = functools.lru_cache(maxsize=16)(shingles)
+
+
 def similar(text_a: str, text_b: str) -> bool:
     """Whether the full shingle sets of two texts reach the least similarity."""
-    a, b = shingles(text_a), shingles(text_b)
+    a, b = _recent_shingles(text_a), _recent_shingles(text_b)
     both = len(np.intersect1d(a, b, assume_unique=True))
     return both * (100 + PERCENT) >= PERCENT * (len(a) + len(b))
 
@@ -182,27 +186,67 @@ def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
 
 
+def _close_enough(apart: Column, n_a: Column, n_b: Column) -> Column:
+    """Whether sets of these sizes can be similar if at least ``apart`` shingles are in only one of them."""
+    return apart * (100 + PERCENT) <= (n_a + n_b) * (100 - PERCENT)
+
+
+def _entry(suffix: str = "") -> Column:
+    """A document's id, the size of its set and where in its prefix a shingle stands; orders by id."""
+    return F.struct(*[F.col(f"{name}{suffix}").alias(name) for name in ("id", "n", "at")])
+
+
 def _may_be_similar(pairs: DataFrame) -> DataFrame:
-    """Distinct pairs whose shared prefix shingles leave room for enough overlap.
+    """Distinct pairs of documents, from their entries at every shared prefix shingle, that can be similar.
 
-    Beyond the shared ones, the sets can only share what follows the prefixes.
+    Up to the last shared shingle, and on to the end of one of the prefixes,
+    all shingles that aren't shared are in only one of the sets.
     """
-    counted = pairs.groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("shared"))
+    ordered = pairs.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
+    counted = ordered.groupBy(
+        F.col("a.id").alias("a"), F.col("b.id").alias("b"), F.col("a.n").alias("n_a"), F.col("b.n").alias("n_b")
+    ).agg(F.count("*").alias("shared"), F.max("a.at").alias("at_a"), F.max("b.at").alias("at_b"))
 
-    def rest(n: str) -> Column:
-        return F.floor(F.col(n) * PERCENT / 100 + 1)
+    def after(n: str, at: str) -> Column:
+        return F.floor(F.col(n) * (100 - PERCENT) / 100) - F.col(at)
 
-    most = F.col("shared") + F.greatest(rest("n_a"), rest("n_b"))
-    return counted.where(most * (100 + PERCENT) >= PERCENT * (F.col("n_a") + F.col("n_b")))
+    apart = F.col("at_a") + F.col("at_b") - 2 * (F.col("shared") - 1) + F.least(after("n_a", "at_a"), after("n_b", "at_b"))
+    return counted.where(_close_enough(apart, F.col("n_a"), F.col("n_b"))).select("a", "b")
 
 
 def _pivot_pairs(entries: DataFrame, order: Column) -> DataFrame:
     """Pairs of the first document, by ``order``, of each shingle's first component with those in other components."""
     pivots = entries.groupBy("token").agg(
-        F.min(F.struct("root", order.alias("order"), "id", "n")).alias("p"), F.max("root").alias("high")
+        F.min(F.struct("root", order.alias("order"), _entry().alias("entry"))).alias("p"), F.max("root").alias("high")
     )
     pairs = entries.join(pivots.where("p.root < high").select("token", "p"), "token").where("root != p.root")
-    return _may_be_similar(_ordered(pairs, "id", "n", "p.id", "p.n")).select("a", "b")
+    return _may_be_similar(pairs.select(_entry().alias("one"), F.col("p.entry").alias("other")))
+
+
+def _pairs_apart(entries: DataFrame) -> DataFrame:
+    """All pairs of documents in different components that can be similar.
+
+    What stands before the first shared shingle of two sets is in only one of
+    them.  So in one of two similar sets that shingle comes early, and entries
+    where it comes late in both never meet: many texts around one common
+    passage make no pairs, unless the passage is nearly all of a text.
+    """
+    early = _close_enough(2 * F.col("at"), F.col("n"), F.col("n"))
+    marked = entries.withColumn("early", early)
+    mixed = (
+        marked.groupBy("token")
+        .agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("early").alias("any_early"))
+        .where("low < high and any_early")
+    )
+    left = marked.join(mixed.select("token"), "token")
+    right = left.select("token", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "at", "root", "early")])
+    rest = F.abs((F.col("n") - F.col("at")) - (F.col("n_b") - F.col("at_b")))
+    pairs = left.where("early").join(right, "token").where(
+        (F.col("root") != F.col("root_b"))
+        & (~F.col("early_b") | (F.col("id") < F.col("id_b")))
+        & _close_enough(F.col("at") + F.col("at_b") + rest, F.col("n"), F.col("n_b"))
+    )
+    return pairs.select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct()
 
 
 def similar_components(docs: DataFrame) -> DataFrame:
@@ -233,30 +277,21 @@ def similar_components(docs: DataFrame) -> DataFrame:
     firsts = members.where("id = group_id").select("id", "n")
     # the shingles are dealt out once, both to find the shared ones and to keep their documents
     tokens = (
-        filled.select(F.explode("prefix").alias("token"), F.col("doc_id").alias("id")).repartition("token")
+        filled.select(F.posexplode("prefix").alias("at", "token"), F.col("doc_id").alias("id")).repartition("token")
     )
     shared = tokens.groupBy("token").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     entries = saved(tokens.join(shared.select("token"), "token").join(firsts, "id"), "shingle_entries")
 
     # link the documents at each shingle to one of them, then the rest to others of the component found so far
     roots = connected(links)
-    for orders in ((F.col("id"),), (-F.col("id"), F.xxhash64("id"))):
-        now = _with_roots(entries, roots)
-        pairs = functools.reduce(DataFrame.unionByName, (_pivot_pairs(now, order) for order in orders)).distinct()
+    for order in (F.col("id"), -F.col("id")):
+        pairs = _pivot_pairs(_with_roots(entries, roots), order)
         links = saved(links.unionByName(_verified(pairs, docs)), "links")
         roots = connected(links)
 
     # what is still apart is compared in full, member by member
     now = _with_roots(entries, roots)
-    mixed = now.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    left = now.join(mixed.select("token"), "token")
-    right = left.select("token", F.col("id").alias("id_b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
-    apart = left.join(right, "token").where(
-        (F.col("root") < F.col("root_b"))
-        & (F.col("n") * 100 >= F.col("n_b") * PERCENT)
-        & (F.col("n_b") * 100 >= F.col("n") * PERCENT)
-    )
-    group_pairs = _may_be_similar(_ordered(apart, "id", "n", "id_b", "n_b")).select("a", "b")
+    group_pairs = _pairs_apart(now)
     member = members.select("id", "group_id")
     expanded = group_pairs.join(member.select(F.col("group_id").alias("a"), F.col("id").alias("member_a")), "a").join(
         member.select(F.col("group_id").alias("b"), F.col("id").alias("member_b")), "b"
@@ -272,17 +307,6 @@ def similar_components(docs: DataFrame) -> DataFrame:
     )
 
 
-def _ordered(pairs: DataFrame, id_a: str, n_a: str, id_b: str, n_b: str) -> DataFrame:
-    """Pairs as (a, b, n_a, n_b) with the smaller id first."""
-    first = F.col(id_a) < F.col(id_b)
-    return pairs.select(
-        F.least(id_a, id_b).alias("a"),
-        F.greatest(id_a, id_b).alias("b"),
-        F.when(first, F.col(n_a)).otherwise(F.col(n_b)).alias("n_a"),
-        F.when(first, F.col(n_b)).otherwise(F.col(n_a)).alias("n_b"),
-    )
-
-
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """The documents with one of each component of similar ones, that with the smallest doc_id; all columns stay."""
     copy = fresh_name(docs, "copy_id")

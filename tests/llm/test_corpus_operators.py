@@ -168,6 +168,8 @@ def test_components_match_brute_force(spark):
             for _ in range(pick.randint(0, 3)):
                 copy[pick.randrange(len(copy))] = prose(pick.random(), 1)
             rows.append(" ".join(copy))
+    passage = prose(99, 100)
+    rows += [f"{passage} {prose(100 + i, 4 + i)}" for i in range(24)]  # from similar texts to mere bearers of one passage
     rows += [None, "", " \n", rows[0].upper()]
     sets = [set(shingle_join.shingles(t or "").tolist()) for t in rows]
     root = list(range(len(rows)))
