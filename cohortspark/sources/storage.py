@@ -14,6 +14,7 @@ import logging
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger("cohortspark")
@@ -54,3 +55,13 @@ def save_parquet(
         writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet data in a folder, or None if it is missing or has no files yet; other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

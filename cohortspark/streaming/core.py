@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..sources.schema import TABLE_SCHEMAS
+from ..sources.storage import read_if_stored
 
 BATCH = "batch_id"
 DELETED = "_deleted"
@@ -71,11 +71,8 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def stored_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     """The stored partitions (optionally only those of earlier batches), or None if none yet."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:  # nothing stored yet
-        return None
-    if before is not None:
+    df = read_if_stored(spark, path)
+    if df is not None and before is not None:
         df = df.filter(F.col(BATCH) < before)
     return df
 

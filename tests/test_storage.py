@@ -5,6 +5,10 @@ import subprocess
 import sys
 import textwrap
 
+import pytest
+
+from cohortspark.sources import storage
+
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 
@@ -35,3 +39,14 @@ def test_run_folders_are_distinct(spark):
 
     a, b = run_dir(spark, "job"), run_dir(spark, "job")
     assert a != b and a.rsplit("/", 2)[0] == b.rsplit("/", 2)[0]
+
+
+def test_only_missing_data_counts_as_not_stored(spark, tmp_path):
+    empty, text = tmp_path / "empty", tmp_path / "text"
+    empty.mkdir()
+    text.mkdir()
+    (text / "part-0.parquet").write_text("made up for the test: this is no Parquet file")
+    assert storage.read_if_stored(spark, str(tmp_path / "missing")) is None
+    assert storage.read_if_stored(spark, str(empty)) is None
+    with pytest.raises(Exception, match="(?i)parquet|footer"):
+        storage.read_if_stored(spark, str(text))
