@@ -3,15 +3,14 @@
 Every byte is eight binary decisions.  For each decision the model has a tree
 of contexts, the preceding 0 to ``depth`` bytes, with Krichevsky-Trofimov
 estimates at every node, and mixes the estimates of all depths by how well each
-explains the training texts.  Counts come from all training texts; the finished
-model has a bounded size and goes to every executor.
+explains the training texts.  Counts come from all training texts, and the model
+is a table that grows with them; only its commonest part goes to every executor.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +23,12 @@ from .quality_rules import in_fold
 from .tables import corpus_table, saved, whole_text
 
 DEPTH = 4
-# Most distinct byte strings of depth + 1 in a model, and words in the shared frequency table.
-MAX_GRAMS = 1 << 21
+# Most byte strings of depth + 1, and words, in the tables that every executor gets; the others are joined.
+MAX_GRAMS = 1 << 20
 MAX_WORDS = 1 << 19
-# Texts are scored in pieces of about this many bytes.
+# Texts are scored, and counted, in pieces of about this many bytes.
 CHUNK_BYTES = 1 << 20
+COUNT_BYTES = 1 << 22
 END = -1  # stands for the end of a text among the hashes of words
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -83,64 +83,66 @@ def text_grams(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
     return grams[keep], np.cumsum(sizes) - sizes
 
 
-def _log_gamma(x: np.ndarray) -> np.ndarray:
-    shift = sum(np.log(x + i) for i in range(6))
+def _log_gamma(x: Column) -> Column:
+    product = x
+    for i in range(1, 6):
+        product = product * (x + i)
     y = x + 6
-    return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3) - shift
-
-
-@dataclass
-class ContextTrees:
-    """Nodes by depth of context: sorted keys (context bytes, then the byte's bits so far), estimate and own weight."""
-
-    keys: list[np.ndarray]
-    ones: list[np.ndarray]  # estimated probability of a one
-    own: list[np.ndarray]  # weight of the node's own estimate against those of longer contexts
-
-    @classmethod
-    def of_counts(cls, grams: np.ndarray, counts: np.ndarray, depth: int) -> ContextTrees:
-        """From the distinct strings of ``depth`` + 1 bytes and their counts."""
-        trees, below = cls([], [], []), None
-        for d in range(depth, -1, -1):
-            part = grams & np.uint64((1 << 8 * (d + 1)) - 1)
-            context, byte = part >> np.uint64(8), part & np.uint64(255)
-            bits = [((np.uint64(256) | byte) >> np.uint64(8 - k), (byte >> np.uint64(7 - k)) & np.uint64(1)) for k in range(8)]
-            keys, at = np.unique(np.concatenate([(context << np.uint64(8)) | node for node, _ in bits]), return_inverse=True)
-            one = np.concatenate([bit for _, bit in bits]).astype("float64")
-            n = np.bincount(at, np.tile(counts, 8), len(keys))
-            n1 = np.bincount(at, np.tile(counts, 8) * one, len(keys))
-            own = _log_gamma(n1 + 0.5) + _log_gamma(n - n1 + 0.5) - _log_gamma(n + 1) - math.log(math.pi)
-            if below is None:
-                mixed, share = own, np.ones(len(keys))
-            else:
-                # a longer context's node belongs to the node without its first byte
-                longer = trees.keys[0]
-                parent = ((longer >> np.uint64(8)) & np.uint64((1 << 8 * d) - 1)) << np.uint64(8) | (longer & np.uint64(255))
-                split = np.bincount(np.searchsorted(keys, parent), below, len(keys))
-                share = 1 / (1 + np.exp(np.clip(split - own, -700, 700)))
-                mixed = np.logaddexp(own, split) - math.log(2)
-            trees.keys.insert(0, keys)
-            trees.ones.insert(0, ((n1 + 0.5) / (n + 1)).astype("float32"))
-            trees.own.insert(0, share.astype("float32"))
-            below = mixed
-        return trees
-
-    def log10_byte(self, grams: np.ndarray) -> np.ndarray:
-        """log10 probability of each string's last byte after the bytes before it."""
-        total, byte = np.zeros(len(grams)), grams & np.uint64(255)
-        for k in range(8):
-            node = (np.uint64(256) | byte) >> np.uint64(8 - k)
-            one = np.full(len(grams), 0.5)
-            for d in range(len(self.keys) - 1, -1, -1):
-                context = (grams >> np.uint64(8)) & np.uint64((1 << 8 * d) - 1)
-                key = (context << np.uint64(8)) | node
-                at = np.minimum(np.searchsorted(self.keys[d], key), max(0, len(self.keys[d]) - 1))
-                if len(self.keys[d]):
-                    mixed = self.own[d][at] * self.ones[d][at] + (1 - self.own[d][at]) * one
-                    one = np.where(self.keys[d][at] == key, mixed, 0.5)
-            bit = (byte >> np.uint64(7 - k)) & np.uint64(1)
-            total += np.log10(np.where(bit == 1, one, 1 - one))
-        return total
+    return (y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y) - F.log(product)
+
+
+def _decisions(strings: DataFrame, *columns: str) -> DataFrame:
+    """The eight decisions in each string's last byte: ``key`` (the context bytes, then the byte's bits so far) and ``bit``."""
+    byte = F.col("item").bitwiseAND(255)
+    decisions = F.array(
+        *(
+            F.struct(
+                (F.col("item") - byte + F.shiftright(byte + 256, 8 - k)).alias("key"),
+                F.shiftright(byte, 7 - k).bitwiseAND(1).alias("bit"),
+            )
+            for k in range(8)
+        )
+    )
+    return strings.select(*columns, F.explode(decisions).alias("d")).select(*columns, "d.key", "d.bit")
+
+
+def log10_bytes(strings: DataFrame, depth: int) -> DataFrame:
+    """log10 probability (``value``) of each string's last byte after the ``depth`` bytes before it.
+
+    ``strings`` has the distinct strings (``item``, as numbers) of the training
+    texts with their counts ``n``, and those to be scored.  Strings that
+    training lacks have a count of 0, which changes no other probability.
+    """
+    n, ones = F.col("n"), F.col("ones")
+    own = _log_gamma(ones + 0.5) + _log_gamma(n - ones + 0.5) - _log_gamma(n + 1) - math.log(math.pi)
+    sums = [F.sum("n").cast("double").alias("n"), F.sum("ones").cast("double").alias("ones")]
+    nodes = _decisions(strings, "n").withColumn("ones", F.col("n") * F.col("bit")).groupBy("key").agg(*sums)
+    # share: the weight of a node's own estimate against those of longer contexts
+    nodes = nodes.withColumn("mixed", own).withColumn("share", F.lit(1.0))
+    levels = [saved(nodes, "context_nodes")]
+    for d in range(depth - 1, -1, -1):
+        # a longer context's node belongs to the node without its first byte
+        nodes = levels[0].groupBy(_shorter(d).alias("key")).agg(*sums, F.sum("mixed").alias("split")).withColumn("own", own)
+        more = F.col("split") - F.col("own")
+        mixed = F.greatest("own", "split") + F.log1p(F.exp(-F.abs(more))) - math.log(2)
+        nodes = nodes.select("key", "n", "ones", mixed.alias("mixed"), (1 / (1 + F.exp(more))).alias("share"))
+        levels.insert(0, saved(nodes, "context_nodes"))
+
+    # from the shortest context on: the estimate so far, and the weight left for longer contexts
+    estimate = F.col("share") * (ones + 0.5) / (n + 1)
+    reached = levels[0].select("key", estimate.alias("one"), (1 - F.col("share")).alias("left"))
+    for d, level in enumerate(levels[1:]):
+        above = reached.select(F.col("key").alias("above"), "one", "left")
+        reached = level.join(above, _shorter(d) == F.col("above")).select(
+            "key", (F.col("one") + F.col("left") * estimate).alias("one"), (F.col("left") * (1 - F.col("share"))).alias("left")
+        )
+    chance = F.when(F.col("bit") == 1, F.col("one")).otherwise(1 - F.col("one"))
+    return _decisions(strings, "item").join(reached, "key").groupBy("item").agg(F.sum(F.log10(chance)).alias("value"))
+
+
+def _shorter(depth: int) -> Column:
+    """Key of the node with the last ``depth`` bytes of a node's context."""
+    return F.col("key").bitwiseAND((1 << 8 * (depth + 1)) - 1)
 
 
 def _lowered(texts: pa.Array) -> list[bytes]:
@@ -154,35 +156,53 @@ def _word_hashes(text: bytes) -> np.ndarray:
     return np.append(np.where(hashes == END, 0, hashes), END)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+def _chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     for batch in batches:
         start, size, texts = 0, 0, _lowered(batch.column("text"))
         for i, text in enumerate(texts):
             size += len(text)
-            if size >= CHUNK_BYTES or i == len(texts) - 1:
+            if size >= chunk_bytes or i == len(texts) - 1:
                 yield batch.slice(start, i + 1 - start), texts[start : i + 1]
                 start, size = i + 1, 0
 
 
 def _counts(texts: DataFrame, depth: int) -> DataFrame:
-    """How often each word (kind 0, by hash) and each string of depth + 1 bytes (kind 1) occurs in all texts."""
+    """Each word (kind 0, by hash) and each string of depth + 1 bytes (kind 1) of all texts (text, training).
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, chunk in _chunks(batches):
-            words = np.unique(np.concatenate([_word_hashes(t) for t in chunk]), return_counts=True)
-            grams = np.unique(text_grams(chunk, depth)[0], return_counts=True)
-            kinds = np.repeat(np.array([0, 1], "int8"), [len(words[0]), len(grams[0])])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(kinds),
-                    pa.array(np.concatenate([words[0], grams[0].view("int64")])),
-                    pa.array(np.concatenate([words[1], grams[1]])),
-                ],
-                ["kind", "item", "n"],
-            )
+    ``n`` is how often it occurs in training texts, ``uses`` how often in all.
+    """
 
-    rows = texts.mapInArrow(count, "kind byte, item long, n long")
-    return saved(rows.groupBy("kind", "item").agg(F.sum("n").alias("n")), "corpus_counts")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, chunk in _chunks(batches, COUNT_BYTES):
+            training = batch.column("training").to_pylist()
+            for trained in (True, False):
+                part = [t for t, known in zip(chunk, training, strict=True) if known == trained]
+                if not part:
+                    continue
+                words = np.unique(np.concatenate([_word_hashes(t) for t in part]), return_counts=True)
+                grams = np.unique(text_grams(part, depth)[0], return_counts=True)
+                uses = np.concatenate([words[1], grams[1]])
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.repeat(np.array([0, 1], "int8"), [len(words[0]), len(grams[0])])),
+                        pa.array(np.concatenate([words[0], grams[0].view("int64")])),
+                        pa.array(uses * trained),
+                        pa.array(uses),
+                    ],
+                    ["kind", "item", "n", "uses"],
+                )
+
+    rows = texts.mapInArrow(count, "kind byte, item long, n long, uses long")
+    return saved(rows.groupBy("kind", "item").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses")), "corpus_counts")
+
+
+def _commonest(values: DataFrame, most: int) -> HashTable:
+    """The values of the items with the most uses, at most ``most`` of them."""
+    least = 1
+    while values.where(F.col("uses") >= least).count() > most:
+        least *= 2
+    table = values.where(F.col("uses") >= least).select("item", "value").toArrow()
+    return HashTable(table["item"].to_numpy().view("uint64"), table["value"].to_numpy().astype("float32"))
 
 
 def score_texts(docs: DataFrame, training: Column, depth: int = DEPTH) -> DataFrame:
@@ -192,39 +212,38 @@ def score_texts(docs: DataFrame, training: Column, depth: int = DEPTH) -> DataFr
     base_score (sum of the words' log10 frequencies, smoothed by 0.1) and score
     (the context-tree model's log10 probability).  A-Z count as a-z.  A null
     text is empty and has only its end.  Without training documents every byte
-    has probability 1/256.  Contexts shorten if the corpus has more than
-    ``MAX_GRAMS`` distinct byte strings.
+    has probability 1/256.  ``depth`` is at most 6, whatever the corpus holds.
     """
+    if not 0 <= depth <= 6:
+        raise ValueError(f"depth must be from 0 to 6, not {depth}")
     texts = docs.select("doc_id", whole_text("text").alias("text"))
-    counts = _counts(docs.where(training).select(whole_text("text").alias("text")), depth)
-    words, grams = counts.where("kind = 0").drop("kind"), counts.where("kind = 1").drop("kind")
-    while depth > 1 and grams.count() > MAX_GRAMS:
-        depth -= 1
-        grams = grams.groupBy(F.col("item").bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1)).alias("item")).agg(F.sum("n").alias("n"))
-    table = grams.toPandas()  # at most MAX_GRAMS rows
-    strings = np.sort(table["item"].to_numpy("uint64"))
-    trees = ContextTrees.of_counts(strings, table.sort_values("item")["n"].to_numpy("float64"), depth)
-    known_bytes = HashTable(strings, trees.log10_byte(strings))
-
-    size = words.agg(F.count("*").alias("vocabulary"), F.coalesce(F.sum("n"), F.lit(0)).alias("tokens")).first()
+    counts = _counts(docs.select(whole_text("text").alias("text"), F.coalesce(training, F.lit(False)).alias("training")), depth)
+    words, strings = counts.where("kind = 0"), counts.where("kind = 1")
+    size = words.where("n > 0").agg(F.count("*").alias("vocabulary"), F.coalesce(F.sum("n"), F.lit(0)).alias("tokens")).first()
     total = size.tokens + 0.1 * (size.vocabulary + 1)
-    # the commonest words are looked up where the texts are read, the others by a join
-    least = 1
-    while words.where(F.col("n") >= least).count() > MAX_WORDS:
-        least *= 2
-    common = words.where(F.col("n") >= least).toPandas()
-    known_words = HashTable(common["item"].to_numpy("int64").view("uint64"), common["n"].to_numpy("float32"))
-    model = docs.sparkSession.sparkContext.broadcast((trees, known_bytes, known_words))
+    values = saved(
+        words.select("kind", "item", "uses", F.col("n").cast("double").alias("value")).unionByName(
+            strings.join(log10_bytes(strings, depth), "item").select("kind", "item", "uses", "value")
+        ),
+        "item_values",
+    )
+    # the commonest words and strings are looked up where the texts are read, the others by a join
+    common = _commonest(values.where("kind = 0"), MAX_WORDS), _commonest(values.where("kind = 1"), MAX_GRAMS)
+    model = docs.sparkSession.sparkContext.broadcast(common)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees, known_bytes, known_words = model.value
+        known_words, known_bytes = model.value
         row = TaskContext.get().partitionId() << 40  # tells rows with the same doc_id apart
+
+        def by_text(items: np.ndarray, owner: np.ndarray, texts: int) -> pa.Array:
+            ends = np.cumsum(np.bincount(owner, minlength=texts))
+            return pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype("int32")), pa.array(items.view("int64")))
+
         for batch, chunk in _chunks(batches):
             grams, starts = text_grams(chunk, depth)
             logs = known_bytes.get(grams).astype("float64")
             new = np.flatnonzero(np.isnan(logs))
-            strings, at = np.unique(grams[new], return_inverse=True)
-            logs[new] = trees.log10_byte(strings)[at]
+            logs[new] = 0
             hashes = [_word_hashes(t) for t in chunk]
             sizes = np.array([len(h) for h in hashes])
             tokens, owner = np.concatenate(hashes), np.repeat(np.arange(len(chunk)), sizes)
@@ -238,30 +257,36 @@ def score_texts(docs: DataFrame, training: Column, depth: int = DEPTH) -> DataFr
                     pa.array(rows),
                     batch.column("doc_id").cast(pa.int64()),
                     pa.array(sizes),
-                    pa.array(np.bincount(owner, ~rare, len(chunk)).astype("int64")),
+                    pa.array(np.bincount(owner, seen > 0, len(chunk)).astype("int64")),
                     pa.array(np.bincount(owner, base, len(chunk))),
                     pa.array(np.add.reduceat(logs, starts)),
-                    pa.array(np.split(tokens[rare], np.cumsum(np.bincount(owner, rare, len(chunk)).astype("int64"))[:-1]), pa.list_(pa.int64())),
+                    by_text(tokens[rare], owner[rare], len(chunk)),
+                    by_text(grams[new], np.searchsorted(starts, new, "right") - 1, len(chunk)),
                 ],
-                ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "rare"],
+                ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "rare_words", "rare_strings"],
             )
 
     scored = saved(
         texts.mapInArrow(
             score,
-            "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>",
+            "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, "
+            "rare_words array<long>, rare_strings array<long>",
         ),
         "text_scores",
     )
+    rare = scored.select("row", F.lit(0).cast("byte").alias("kind"), F.explode("rare_words").alias("item")).unionByName(
+        scored.select("row", F.lit(1).cast("byte").alias("kind"), F.explode("rare_strings").alias("item"))
+    )
+    word = F.col("kind") == 0
     rare = (
-        scored.select("row", F.explode("rare").alias("item"))
-        .groupBy("row", "item")
+        rare.groupBy("row", "kind", "item")
         .agg(F.count("*").alias("times"))
-        .join(words.where(F.col("n") < least), "item", "left")
+        .join(values.drop("uses"), ["kind", "item"])
         .groupBy("row")
         .agg(
-            F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("rare_known"),
-            F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.1) / F.lit(total))).alias("rare_score"),
+            F.sum(F.when(word & (F.col("value") > 0), F.col("times")).otherwise(0)).alias("rare_known"),
+            F.sum(F.when(word, F.col("times") * F.log10((F.col("value") + 0.1) / F.lit(total))).otherwise(0.0)).alias("rare_base"),
+            F.sum(F.when(word, 0.0).otherwise(F.col("times") * F.col("value"))).alias("rare_score"),
         )
     )
     return scored.join(rare, "row", "left").select(
@@ -269,8 +294,8 @@ def score_texts(docs: DataFrame, training: Column, depth: int = DEPTH) -> DataFr
         "n_tokens",
         (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(size.tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"),
-        "score",
+        (F.col("base_score") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"),
+        (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"),
     )
 
 

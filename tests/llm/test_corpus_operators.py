@@ -187,12 +187,30 @@ def test_components_match_brute_force(spark):
 def test_the_language_model_is_a_distribution_and_learns(spark):
     grams, _ = language_model.text_grams([b"abracadabra", b"", b"abrasive"], 2)
     strings, counts = language_model.np.unique(grams, return_counts=True)
-    trees = language_model.ContextTrees.of_counts(strings, counts.astype("float64"), 2)
-    for context in (b"ab", b"zz", b"\0a"):
-        after = language_model.np.arange(256, dtype="uint64") | language_model.np.uint64(int.from_bytes(context) << 8)
-        assert abs((10 ** trees.log10_byte(after)).sum() - 1) < 1e-5
+    known = dict(zip(strings.tolist(), counts.tolist(), strict=True))
+    contexts = [int.from_bytes(context) << 8 for context in (b"ab", b"zz", b"\0a")]
+    for context in contexts:
+        known = {context | byte: 0 for byte in range(256)} | known
+    items = spark.createDataFrame(list(known.items()), "item long, n long")
+    values = {r["item"]: r["value"] for r in language_model.log10_bytes(items, 2).collect()}
+    for context in contexts:
+        assert abs(sum(10 ** values[context | byte] for byte in range(256)) - 1) < 1e-5
     rows = [(i, prose(i), "web") for i in range(30)] + [(30, None, "web"), (31, "%$# " * 60, "web")]
     scores = language_model.score_texts(spark.createDataFrame(rows, DOCS), F.col("doc_id") < 20).collect()
     by_id = {r.doc_id: r for r in scores}
     assert len(by_id) == 32 and by_id[30].n_tokens == 1
     assert by_id[25].score / len(rows[25][1]) > by_id[31].score / len(rows[31][1])
+
+
+def test_scores_do_not_depend_on_how_many_strings_are_shared(spark, monkeypatch):
+    rows = spark.createDataFrame([(i, prose(i), "web") for i in range(12)] + [(12, None, "web"), (13, "%$# " * 60, "web")], DOCS)
+
+    def scores():
+        return {r.doc_id: tuple(r) for r in language_model.score_texts(rows, F.col("doc_id") < 9).collect()}
+
+    whole = scores()
+    monkeypatch.setattr(language_model, "MAX_GRAMS", 50)
+    monkeypatch.setattr(language_model, "MAX_WORDS", 5)
+    joined = scores()
+    assert len(joined) == 14
+    assert all(joined[i] == pytest.approx(whole[i], rel=1e-5) for i in whole)
