@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from .quality_rules import in_fold
 from .tables import corpus_table, saved, whole_text
 
-DEPTH = 4
+DEPTH = 6  # held-out texts took 2.05 bits a byte with 6, 2.11 with 5 and 2.21 with 4
 # Most byte strings of depth + 1, and words, in the tables that every executor gets; the others are joined.
 MAX_GRAMS = 1 << 20
 MAX_WORDS = 1 << 19

@@ -214,3 +214,9 @@ def test_scores_do_not_depend_on_how_many_strings_are_shared(spark, monkeypatch)
     joined = scores()
     assert len(joined) == 14
     assert all(joined[i] == pytest.approx(whole[i], rel=1e-5) for i in whole)
+
+
+def test_the_language_model_uses_six_bytes_of_context(spark):
+    rows = [(i, "pabcdex " * 40 + "qabcdey " * 40, "web") for i in range(4)] + [(4, "pabcdex", "web"), (5, "pabcdey", "web")]
+    by_id = {r.doc_id: r.score for r in language_model.score_texts(spark.createDataFrame(rows, DOCS), F.col("doc_id") < 4).collect()}
+    assert by_id[4] > by_id[5] + 1
