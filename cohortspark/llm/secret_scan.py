@@ -10,6 +10,7 @@ is Spark column expressions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,6 +59,9 @@ ENCODINGS = (
 # and the classes of neighbours correlate by 0.7.
 ORDINARY_SWITCHES = 0.1
 ORDINARY_CORRELATION = 0.7
+# Tokens of a single class have no such changes.  In words, four letters in seven are a vowel after a consonant or
+# the reverse; in random letters, fewer than one in three.
+ORDINARY_VOWEL_SWITCHES = 0.57
 
 SPANS = "array<struct<start:int,end:int,value:string>>"
 
@@ -90,8 +94,12 @@ def randomness(token: Column) -> Column:
 
     Combines three tests: letter counts against a uniform alphabet
     (chi-squared), runs of one class of letters, and the correlation of
-    neighbouring classes.
+    neighbouring classes.  In tokens of letters of one case the classes are
+    vowels and consonants, and digits alone have no runs test.  For both, the
+    last test looks at places in the alphabet and only counts against sequences
+    such as ``abcd`` or ``1234``.
     """
+    digits, one_case = token.rlike("^[0-9]+$"), token.rlike("^([a-z]+|[A-Z]+)$")
     alphabet, equal = F.lit(ENCODINGS[-1][1]), F.lit(ENCODINGS[-1][2])
     for pattern, letters, chance in reversed(ENCODINGS[:-1]):
         fits = token.rlike(pattern)
@@ -99,12 +107,16 @@ def randomness(token: Column) -> Column:
     classes = F.translate(
         F.regexp_replace(F.regexp_replace(token, "[a-z]", "a"), "[A-Z]", "A"), "0123456789+/_-", "00000000000000"
     )
+    vowels = F.regexp_replace(F.regexp_replace(F.lower(token), "[^aeiou]", "0"), "[aeiou]", "a")
+    classes = F.when(one_case, vowels).otherwise(classes)
     parts = F.struct(
         F.split(token, "").alias("letters"),
         F.transform(F.split(classes, ""), lambda c: F.when(c == "a", 2).when(c == "A", 1).otherwise(0)).alias("classes"),
         F.length(token).cast("double").alias("n"),
         alphabet.cast("double").alias("k"),
         equal.alias("equal"),
+        digits.alias("digits"),
+        one_case.alias("one_case"),
     )
 
     def total(values: Column) -> Column:
@@ -120,19 +132,27 @@ def randomness(token: Column) -> Column:
         extra = (t.n - 1) * (t.k * t.equal - 1)  # by how much an ordinary token's chi-squared exceeds a random one's
         uniform = (t.k - 1 + extra - chi2) / F.sqrt(2 * (t.k - 1 + 2 * extra))
 
-        after = F.slice(t.classes, 2, F.size(t.classes) - 1)
-        before = F.slice(t.classes, 1, F.size(t.classes) - 1)
-        switches = total(F.zip_with(before, after, lambda a, b: (a != b).cast("double")))
-        runs = (switches - ORDINARY_SWITCHES * (t.n - 1)) / F.sqrt(
-            ORDINARY_SWITCHES * (1 - ORDINARY_SWITCHES) * (t.n - 1)
-        )
+        def neighbours(values: Column, compare: Callable[[Column, Column], Column]) -> Column:
+            return total(F.zip_with(F.slice(values, 1, F.size(values) - 1), F.slice(values, 2, F.size(values) - 1), compare))
+
+        usual = F.when(t.one_case, ORDINARY_VOWEL_SWITCHES).otherwise(ORDINARY_SWITCHES)
+        switches = neighbours(t.classes, lambda a, b: (a != b).cast("double"))
+        runs = (switches - usual * (t.n - 1)) / F.sqrt(usual * (1 - usual) * (t.n - 1))
 
-        mean = total(F.transform(t.classes, lambda c: c.cast("double"))) / t.n
-        spread = total(F.transform(t.classes, lambda c: F.pow(c - mean, 2.0)))
-        together = total(F.zip_with(before, after, lambda a, b: (a - mean) * (b - mean)))
+        single = t.digits | t.one_case
+        places = F.when(single, F.transform(t.letters, F.ascii)).otherwise(t.classes)
+        mean = total(F.transform(places, lambda c: c.cast("double"))) / t.n
+        spread = total(F.transform(places, lambda c: F.pow(c - mean, 2.0)))
+        together = neighbours(places, lambda a, b: (a - mean) * (b - mean))
         correlation = F.when(spread > 0, F.greatest(F.lit(-0.9), together / spread)).otherwise(0.99)
-        serial = (math.atanh(ORDINARY_CORRELATION) - F.atanh(F.least(correlation, F.lit(0.99)))) * F.sqrt(t.n - 3)
-        return (uniform + runs + serial) / math.sqrt(3)
+        usual = F.when(single, 0.0).otherwise(math.atanh(ORDINARY_CORRELATION))
+        serial = (usual - F.atanh(F.least(correlation, F.lit(0.99)))) * F.sqrt(t.n - 3)
+        ordered = F.least(serial, F.lit(0.0))
+        return (
+            F.when(t.digits, uniform + ordered)
+            .when(t.one_case, (uniform - runs + ordered) / math.sqrt(2))
+            .otherwise((uniform + runs + serial) / math.sqrt(3))
+        )
 
     return F.transform(F.array(parts), evidence)[0]
 

@@ -220,3 +220,14 @@ def test_the_language_model_uses_six_bytes_of_context(spark):
     rows = [(i, "pabcdex " * 40 + "qabcdey " * 40, "web") for i in range(4)] + [(4, "pabcdex", "web"), (5, "pabcdey", "web")]
     by_id = {r.doc_id: r.score for r in language_model.score_texts(spark.createDataFrame(rows, DOCS), F.col("doc_id") < 4).collect()}
     assert by_id[4] > by_id[5] + 1
+
+
+def test_random_tokens_of_one_class_are_found(spark):
+    pick = random.Random(5)
+    alphabets = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
+    keys = ["".join(pick.choice(letters) for _ in range(100)) for letters in alphabets for _ in range(5)]  # made-up keys
+    plain = [prose(i, 60).replace(" ", "")[:100] for i in range(5)] + [(letters * 10)[:100] for letters in alphabets] + ["10" * 50, "a" * 100]
+    rows = spark.createDataFrame([(i, f"see {t} here") for i, t in enumerate(keys + plain)], "doc_id long, text string")
+    _, by_randomness = secret_scan.secret_spans("text", secret_scan.discovery_limits(rows))
+    found = rows.select("doc_id", by_randomness.alias("spans")).where(F.size("spans") > 0)
+    assert {r.doc_id for r in found.collect()} == set(range(len(keys)))
