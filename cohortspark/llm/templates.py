@@ -28,7 +28,7 @@ UNITS = (
 ).split()
 
 WINDOW = 8
-_WINDOWS = "hash long, at int, slots array<string>"
+_WINDOWS = "hash long, at int, slots array<string>, names_first boolean"
 
 # What a character is, as bits.
 _LETTER, _UPPER, _LOWER, _DIGIT, _STOP, _APOSTROPHE, _JOINER, _CURRENCY, _PERCENT = (1 << i for i in range(9))
@@ -120,11 +120,12 @@ def _parts(text: str) -> Iterator[tuple[int, str]]:
         at = end
 
 
-def template(text: str) -> tuple[np.ndarray, np.ndarray]:
+def template(text: str) -> list[tuple[np.ndarray, np.ndarray]]:
     """Hashes of a text's template tokens, and the span (start, end) behind each: empty for ordinary words.
 
     A name is a capitalised word that doesn't start a sentence and isn't all in
-    capitals.  A unit counts only right after a number.
+    capitals.  A unit counts only right after a number.  A second reading takes
+    capitalised words that start a sentence as names too.
     """
     found = [(start + at, end + at, bits, hashes) for at, part in _parts(text or " ") for start, end, bits, hashes in [_pieces(part)]]
     start, end, bits, hashes = map(np.concatenate, zip(*found, strict=True))
@@ -136,10 +137,13 @@ def template(text: str) -> tuple[np.ndarray, np.ndarray]:
     number = bits & _DIGIT > 0
     unit = (before & _DIGIT > 0) & ~number
     unit[unit] = np.isin(hashes[unit], _unit_hashes())
-    name = (bits & _UPPER > 0) & (before & _STOP == 0) & ~unit
-    for kind, where in (("number", number), ("unit", unit), ("name", name)):
-        hashes[where] = _PLACEHOLDERS[kind]
-    return hashes, np.column_stack([start, np.where(number | unit | name, end, start)])
+    hashes[number], hashes[unit] = _PLACEHOLDERS["number"], _PLACEHOLDERS["unit"]
+    capital = (bits & _UPPER > 0) & ~unit
+    readings = []
+    for name in (capital & (before & _STOP == 0), capital):
+        words = np.where(name, np.uint64(_PLACEHOLDERS["name"]), hashes)
+        readings.append((words, np.column_stack([start, np.where(number | unit | name, end, start)])))
+    return readings
 
 
 def _windows(words: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -174,35 +178,44 @@ def _groups(texts: list[str]) -> Iterator[tuple[int, int]]:
 def _window_rows(texts: DataFrame, key: str, keep: Broadcast | None = None) -> DataFrame:
     """Windows of every text: key, hash, at (which window) and slots, the values behind the window's tokens.
 
+    A window that reads differently with names at sentence starts has a second row, marked ``names_first``.
     ``keep``: a bit filter; windows that don't pass it are left out.
     """
 
-    def windows(keys: pa.Array, texts: list[str]) -> pa.RecordBatch:
+    def windows(keys: pa.Array, texts: list[str]) -> list[pa.RecordBatch]:
         joined = "\n".join(texts)  # a line's end also ends a sentence
-        tokens, spans = template(joined)
-        of = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), spans[:, 0], "right")
-        first, at, hashes = _windows(tokens, of)
-        if keep is not None:
-            passed = passes(keep, hashes)
-            first, at, hashes = first[passed], at[passed], hashes[passed]
-        slots = [
-            [joined[a:b] for a, b in spans[i : i + WINDOW][of[i : i + WINDOW] == of[i]].tolist()] for i in first.tolist()
-        ]
-        return pa.RecordBatch.from_arrays(
-            [
-                keys.take(pa.array(of[first])).cast(pa.int64()),
-                pa.array(hashes.view("int64")),
-                pa.array(at.astype("int32")),
-                pa.array(slots, pa.list_(pa.string())),
-            ],
-            [key, "hash", "at", "slots"],
-        )
+        readings = template(joined)
+        of = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), readings[0][1][:, 0], "right")
+        parts, plain = [], None
+        for reading, (tokens, spans) in enumerate(readings):
+            first, at, hashes = _windows(tokens, of)
+            plain = hashes if plain is None else plain
+            wanted = np.full(len(hashes), True) if reading == 0 else hashes != plain
+            if keep is not None:
+                wanted &= passes(keep, hashes)
+            first, at, hashes = first[wanted], at[wanted], hashes[wanted]
+            slots = [
+                [joined[a:b] for a, b in spans[i : i + WINDOW][of[i : i + WINDOW] == of[i]].tolist()] for i in first.tolist()
+            ]
+            parts.append(
+                pa.RecordBatch.from_arrays(
+                    [
+                        keys.take(pa.array(of[first])).cast(pa.int64()),
+                        pa.array(hashes.view("int64")),
+                        pa.array(at.astype("int32")),
+                        pa.array(slots, pa.list_(pa.string())),
+                        pa.array(np.full(len(first), reading == 1)),
+                    ],
+                    [key, "hash", "at", "slots", "names_first"],
+                )
+            )
+        return parts
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for low, high in _groups(texts):
-                yield windows(batch.column(0).slice(low, high - low), texts[low:high])
+                yield from windows(batch.column(0).slice(low, high - low), texts[low:high])
 
     return texts.mapInArrow(cut, f"{key} long, {_WINDOWS}")
 
@@ -221,30 +234,51 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_share: float =
     found = _window_rows(docs.select(F.col("doc_id").cast("long"), whole_text("text")), "doc_id", keep)
 
     sizes = items.groupBy("item_id").agg(F.countDistinct("at").alias("windows"))
-    wanted = items.select("item_id", "hash", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
-    pairs = found.join(wanted, "hash")
-    shares = pairs.groupBy("doc_id", "item_id").agg(F.countDistinct("item_at").alias("held")).join(sizes, "item_id")
-    enough = shares.where(F.col("held") >= min_share * F.col("windows")).select(
-        "doc_id", "item_id", (F.col("held") / F.col("windows")).alias("share")
+    wanted = items.select(
+        "item_id", "hash", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"), F.col("names_first").alias("item_first")
+    )
+    pairs = found.join(wanted, "hash").withColumn("plain", ~(F.col("names_first") | F.col("item_first")))
+    # a pair may count by its plain windows alone, or with those that have names at sentence starts
+    plain_at = F.when(F.col("plain"), F.col("item_at"))
+    shares = (
+        pairs.groupBy("doc_id", "item_id")
+        .agg(F.size(F.collect_set(plain_at)).alias("plain_held"), F.size(F.collect_set("item_at")).alias("held"))
+        .join(sizes, "item_id")
+        .where(F.col("held") >= min_share * F.col("windows"))
     )
     # copies of one item in a document may differ in values, so each is judged by where it starts
+    own, low, high = F.col("item_slots"), F.col("low"), F.col("high")
+    plain_low, plain_high = F.col("plain_low"), F.col("plain_high")
+    plain_slots = F.when(F.col("plain"), F.col("v.slots"))
     values = (
         pairs.withColumn("start", F.col("at") - F.col("item_at"))
-        .select("doc_id", "item_id", "start", F.explode(F.arrays_zip("item_slots", "slots")).alias("v"))
+        .select("doc_id", "item_id", "start", "plain", F.explode(F.arrays_zip("item_slots", "slots")).alias("v"))
         .where("v.item_slots != ''")
         .groupBy("doc_id", "item_id", "start", "v.item_slots")
-        .agg(F.min("v.slots").alias("low"), F.max("v.slots").alias("high"))
+        .agg(
+            F.min("v.slots").alias("low"),
+            F.max("v.slots").alias("high"),
+            F.min(plain_slots).alias("plain_low"),
+            F.max(plain_slots).alias("plain_high"),
+        )
         .groupBy("doc_id", "item_id", "start")
         .agg(
-            F.min(F.col("low") == F.col("high")).alias("consistent"),
-            F.min((F.col("low") == F.col("item_slots")) & (F.col("high") == F.col("item_slots"))).alias("verbatim"),
+            F.min(low == high).alias("consistent"),
+            F.min((low == own) & (high == own)).alias("verbatim"),
+            F.min(plain_low == plain_high).alias("plain_consistent"),
         )
         .groupBy("doc_id", "item_id")
-        .agg(F.max("consistent").alias("consistent"), F.max("verbatim").alias("verbatim"))
+        .agg(*(F.max(name).alias(name) for name in ("consistent", "verbatim", "plain_consistent")))
     )
-    judged = enough.join(values, ["doc_id", "item_id"], "left")  # templates without placeholders have no values
-    return judged.where(F.coalesce("consistent", F.lit(True))).select(
-        "doc_id", "item_id", "share", F.coalesce("verbatim", F.lit(True)).alias("verbatim")
+    judged = shares.join(values, ["doc_id", "item_id"], "left")  # templates without placeholders have no values
+    yes = F.lit(True)
+    all_count = F.coalesce("consistent", yes)
+    plain_count = (F.col("plain_held") >= min_share * F.col("windows")) & F.coalesce("plain_consistent", yes)
+    return judged.where(all_count | plain_count).select(
+        "doc_id",
+        "item_id",
+        (F.when(all_count, F.col("held")).otherwise(F.col("plain_held")) / F.col("windows")).alias("share"),
+        F.coalesce("verbatim", yes).alias("verbatim"),
     )
 
 

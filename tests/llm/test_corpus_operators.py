@@ -231,3 +231,11 @@ def test_random_tokens_of_one_class_are_found(spark):
     _, by_randomness = secret_scan.secret_spans("text", secret_scan.discovery_limits(rows))
     found = rows.select("doc_id", by_randomness.alias("spans")).where(F.size("spans") > 0)
     assert {r.doc_id for r in found.collect()} == set(range(len(keys)))
+
+
+def test_benchmark_items_are_found_with_other_names_at_sentence_starts(spark):
+    question = "Tom has 5 apples. Tom gives 2 apples to Ann. Tom buys 3 more apples at the market. How many apples does Tom have now?"
+    texts = [question, question.replace("Tom", "Max").replace("Ann", "Eva"), question.replace("Tom", "Max", 2).replace("Tom", "Leo")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(9, question)], "item_id long, text string")
+    assert {(r.doc_id, r.share, r.verbatim) for r in templates.benchmark_matches(docs, items).collect()} == {(0, 1.0, True), (1, 1.0, False)}
