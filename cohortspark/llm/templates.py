@@ -125,7 +125,8 @@ def template(text: str) -> list[tuple[np.ndarray, np.ndarray]]:
 
     A name is a capitalised word that doesn't start a sentence and isn't all in
     capitals.  A unit counts only right after a number.  A second reading takes
-    capitalised words that start a sentence as names too.
+    capitalised words that start a sentence as names too.  A third has no names,
+    so that it is the same for a text in lower case or all in capitals.
     """
     found = [(start + at, end + at, bits, hashes) for at, part in _parts(text or " ") for start, end, bits, hashes in [_pieces(part)]]
     start, end, bits, hashes = map(np.concatenate, zip(*found, strict=True))
@@ -140,7 +141,7 @@ def template(text: str) -> list[tuple[np.ndarray, np.ndarray]]:
     hashes[number], hashes[unit] = _PLACEHOLDERS["number"], _PLACEHOLDERS["unit"]
     capital = (bits & _UPPER > 0) & ~unit
     readings = []
-    for name in (capital & (before & _STOP == 0), capital):
+    for name in (capital & (before & _STOP == 0), capital, np.zeros(len(capital), bool)):
         words = np.where(name, np.uint64(_PLACEHOLDERS["name"]), hashes)
         readings.append((words, np.column_stack([start, np.where(number | unit | name, end, start)])))
     return readings
@@ -178,7 +179,8 @@ def _groups(texts: list[str]) -> Iterator[tuple[int, int]]:
 def _window_rows(texts: DataFrame, key: str, keep: Broadcast | None = None) -> DataFrame:
     """Windows of every text: key, hash, at (which window) and slots, the values behind the window's tokens.
 
-    A window that reads differently with names at sentence starts has a second row, marked ``names_first``.
+    A window that reads differently with names at sentence starts has another row, marked ``names_first``, and so has
+    one that reads differently without names.
     ``keep``: a bit filter; windows that don't pass it are left out.
     """
 
@@ -225,7 +227,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_share: float =
 
     One row per pair: doc_id, item_id, share (of the item's template windows
     that the document has) and verbatim (whether all values are the item's
-    own).  A pair counts if the share reaches ``min_share`` and each of the
+    own, in whatever case).  A pair counts if the share reaches ``min_share`` and each of the
     item's values stands for one value throughout.  Items without words match
     nothing.  An item shorter than a window must be a document's whole text.
     """
@@ -253,6 +255,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_share: float =
     values = (
         pairs.withColumn("start", F.col("at") - F.col("item_at"))
         .select("doc_id", "item_id", "start", "plain", F.explode(F.arrays_zip("item_slots", "slots")).alias("v"))
+        .withColumn("v", F.struct(F.lower("v.item_slots").alias("item_slots"), F.lower("v.slots").alias("slots")))
         .where("v.item_slots != ''")
         .groupBy("doc_id", "item_id", "start", "v.item_slots")
         .agg(

@@ -239,3 +239,10 @@ def test_benchmark_items_are_found_with_other_names_at_sentence_starts(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     items = spark.createDataFrame([(9, question)], "item_id long, text string")
     assert {(r.doc_id, r.share, r.verbatim) for r in templates.benchmark_matches(docs, items).collect()} == {(0, 1.0, True), (1, 1.0, False)}
+
+
+def test_benchmark_items_are_found_in_other_cases(spark):
+    question = "The night train from Lyon to Paris leaves at 9 with Marie on board. When does she reach Nice if the trip takes 7 hours?"
+    docs = spark.createDataFrame([(0, question.lower()), (1, question.upper()), (2, question.title())], "doc_id long, text string")
+    items = spark.createDataFrame([(9, question)], "item_id long, text string")
+    assert {(r.doc_id, r.share, r.verbatim) for r in templates.benchmark_matches(docs, items).collect()} == {(i, 1.0, True) for i in range(3)}
