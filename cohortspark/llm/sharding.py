@@ -11,8 +11,10 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 from pyspark.sql.window import Window
 
+from ..sources.storage import run_dir
 from .tables import corpus_table, saved, whole_text
 
 # Extra bits looked at in one pass, beyond those that even shards would need.
@@ -95,17 +97,30 @@ def assign_shards(rows: DataFrame, keys: list[str], row_bytes: Column, max_bytes
     return place(rows, hashed, shard_directory(items, max_bytes))
 
 
-def write_shards(rows: DataFrame, path: str) -> None:
-    """Write assigned rows as one folder per shard."""
+def write_shards(rows: DataFrame, path: str) -> DataFrame:
+    """Write assigned rows, with all their columns, as one folder per shard, and return a scan of them."""
     rows.repartition("shard").write.partitionBy("shard").parquet(path)
+    # the schema keeps shards such as 0110 from being read as numbers; the empty prefix is stored as null
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.withColumn("shard", F.coalesce("shard", F.lit(""))).select(*rows.columns)
+
+
+def row_size(rows: DataFrame) -> Column:
+    """Bytes of a row: those of its texts, and eight for each other value."""
+    sizes = [
+        F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) if isinstance(f.dataType, (StringType, BinaryType)) else F.lit(8)
+        for f in rows.schema.fields
+    ]
+    return sum(sizes, F.lit(0).cast("long"))
 
 
 def document_shards(spark: SparkSession, data_dir: str, max_bytes: int = 64 << 20) -> DataFrame:
-    """The shard of every document for shards of at most 64 MiB of text.
+    """Write all documents to shards of at most 64 MiB, and list what the shards hold.
 
-    Columns: doc_id, text_bytes, shard, shard_bytes, shard_rows.
+    Columns: doc_id, text_bytes, shard, shard_bytes (of whole rows), shard_rows.
     """
-    sizes = corpus_table(spark, data_dir, "documents").select(
-        "doc_id", F.octet_length(whole_text("text")).cast("long").alias("text_bytes")
-    )
-    return assign_shards(sizes, ["doc_id"], F.col("text_bytes"), max_bytes)
+    docs = corpus_table(spark, data_dir, "documents")
+    placed = assign_shards(docs, ["doc_id"], row_size(docs), max_bytes)
+    stored = write_shards(placed, run_dir(spark, "document_shards"))
+    text_bytes = F.octet_length(whole_text("text")).cast("long").alias("text_bytes")
+    return stored.select("doc_id", text_bytes, "shard", "shard_bytes", "shard_rows")

@@ -246,3 +246,15 @@ def test_benchmark_items_are_found_in_other_cases(spark):
     docs = spark.createDataFrame([(0, question.lower()), (1, question.upper()), (2, question.title())], "doc_id long, text string")
     items = spark.createDataFrame([(9, question)], "item_id long, text string")
     assert {(r.doc_id, r.share, r.verbatim) for r in templates.benchmark_matches(docs, items).collect()} == {(i, 1.0, True) for i in range(3)}
+
+
+@pytest.mark.parametrize("max_bytes", [4000, 1 << 30])
+def test_shards_hold_the_whole_documents(spark, tmp_path, monkeypatch, max_bytes):
+    rows = [(i, prose(i, 20) if i % 9 else None, "web") for i in range(200)]
+    spark.createDataFrame(rows, DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(sharding, "run_dir", lambda spark, name: f"{tmp_path}/{name}")
+    listed = sharding.document_shards(spark, str(tmp_path), max_bytes).collect()
+    assert sorted((r.doc_id, r.text_bytes) for r in listed) == [(i, len(t or "")) for i, t, _ in rows]
+    assert all(r.shard_bytes <= max_bytes for r in listed) and (len({r.shard for r in listed}) > 1) == (max_bytes == 4000)
+    stored = spark.read.parquet(f"{tmp_path}/document_shards").select("doc_id", "text", "source").collect()
+    assert sorted(map(tuple, stored)) == rows
