@@ -18,6 +18,11 @@ from .tables import whole_text
 # are short then, and a small edit changes a small part of the fingerprint.
 PARAGRAPH_END = r"\n+|(?<=[^\p{L}\p{N}\s])\s+"
 
+# Longer paragraphs are cut after words whose hash ends in four zeros, so that an edit changes only the pieces around
+# it, and what is still longer is cut at this length.  Scripts without spaces count each letter as a word.
+LONGEST = 512
+WORD_START = r"(?<=\s)(?=\S)|(?=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}])"
+
 # Each 64-bit hash gives 60 one-bit numbers.  Three of them are summed in one
 # long, 20 bits apart, modulo 2^60.
 HASHES = 2
@@ -27,9 +32,22 @@ MODULUS_MASK = (1 << 60) - 1
 FIELD = (1 << 20) - 1
 
 
+def _pieces(paragraph: Column) -> Column:
+    """A paragraph, or if it is long, its pieces."""
+    words = F.transform(
+        F.split(paragraph, WORD_START),
+        lambda w: F.when(F.xxhash64(w).bitwiseAND(F.lit(15)) == 0, F.concat(w, F.lit("\n"))).otherwise(w),
+    )
+    cut = F.regexp_replace(F.array_join(words, ""), f"([^\n]{{{LONGEST}}})", "$1\n")
+    return F.when(F.length(paragraph) > LONGEST, F.array_remove(F.split(cut, "\n"), "")).otherwise(F.array(paragraph))
+
+
 def fingerprint(text: str | Column) -> Column:
-    """``array<long>``: the paragraph count, then the summed vectors.  A null or empty text gives all zeros."""
-    paragraphs = F.array_remove(F.split(whole_text(text), PARAGRAPH_END), "")
+    """``array<long>``: the number of paragraphs (pieces of long ones), then the summed vectors.
+
+    A null or empty text gives all zeros.
+    """
+    paragraphs = F.flatten(F.transform(F.array_remove(F.split(whole_text(text), PARAGRAPH_END), ""), _pieces))
     hashes = F.transform(
         paragraphs, lambda p: F.struct(*(F.xxhash64(F.lit(seed), p).alias(f"h{seed}") for seed in range(HASHES)))
     )

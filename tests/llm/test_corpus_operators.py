@@ -258,3 +258,12 @@ def test_shards_hold_the_whole_documents(spark, tmp_path, monkeypatch, max_bytes
     assert all(r.shard_bytes <= max_bytes for r in listed) and (len({r.shard for r in listed}) > 1) == (max_bytes == 4000)
     stored = spark.read.parquet(f"{tmp_path}/document_shards").select("doc_id", "text", "source").collect()
     assert sorted(map(tuple, stored)) == rows
+
+
+def test_an_edit_changes_little_of_a_text_without_punctuation(spark):
+    pick = random.Random(8)
+    words = ["".join(pick.choice("abcdefghij") for _ in range(5)) for _ in range(4000)]  # made-up words
+    texts = [" ".join(words), "same " * 3000, "".join(chr(0x4E00 + pick.randrange(3000)) for _ in range(6000))]
+    rows = spark.createDataFrame([(t, "new " + t[: len(t) * 3 // 4] + prose(1, 300)) for t in texts], "x string, y string")
+    near = rows.select(fingerprints.likeness(fingerprints.fingerprint("x"), fingerprints.fingerprint("y"))).collect()
+    assert all(r[0] > 0.5 for r in near)
