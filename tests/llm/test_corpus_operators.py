@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -185,16 +186,19 @@ def test_components_match_brute_force(spark):
 
 
 def test_the_language_model_is_a_distribution_and_learns(spark):
-    grams, _ = language_model.text_grams([b"abracadabra", b"", b"abrasive"], 2)
-    strings, counts = language_model.np.unique(grams, return_counts=True)
-    known = dict(zip(strings.tolist(), counts.tolist(), strict=True))
-    contexts = [int.from_bytes(context) << 8 for context in (b"ab", b"zz", b"\0a")]
+    np = language_model.np
+    grams, _ = language_model.text_grams([b"abracadabra", b"", b"abrasive"], 3)
+    counts = Counter(grams.view("int64").tolist())
+    contexts = [int.from_bytes(context) << 8 for context in (b"rab", b"zzz", b"\0\0a")]
     for context in contexts:
-        known = {context | byte: 0 for byte in range(256)} | known
-    items = spark.createDataFrame(list(known.items()), "item long, n long")
-    values = {r["item"]: r["value"] for r in language_model.log10_bytes(items, 2).collect()}
+        counts.update({context | byte: 0 for byte in range(256)})
+    items, n = np.array(sorted(counts)), np.array([counts[i] for i in sorted(counts)])
+    trees = [language_model.ContextTree(items, n, 3, decision) for decision in range(8)]
+    short = language_model.short_estimates(sum(tree.sums() for tree in trees))
+    chance = dict(zip(items.tolist(), np.prod([tree.chances(short) for tree in trees], axis=0).tolist(), strict=True))
     for context in contexts:
-        assert abs(sum(10 ** values[context | byte] for byte in range(256)) - 1) < 1e-5
+        assert sum(chance[context | byte] for byte in range(256)) == pytest.approx(1)
+    assert chance[contexts[0] | ord("r")] > 0.1 > chance[contexts[1] | ord("q")]
     rows = [(i, prose(i), "web") for i in range(30)] + [(30, None, "web"), (31, "%$# " * 60, "web")]
     scores = language_model.score_texts(spark.createDataFrame(rows, DOCS), F.col("doc_id") < 20).collect()
     by_id = {r.doc_id: r for r in scores}
