@@ -4,7 +4,8 @@ A grouped prefix join: with all shingles in one global order, rare ones first,
 two similar sets must share one of their first few shingles.  Equal sets, and
 sets of one size with equal prefixes, are joined as one group; pairs of groups
 are filtered by how many prefix shingles they share, and the members of the
-rest are verified on their full sets.
+rest by how their shingles spread over a few hundred places.  Only texts of pairs
+that pass are brought together and verified on their full sets.
 
 Links inside a component add nothing to it.  So every shared shingle first
 links its documents to a single pivot, and only documents that are then still
@@ -31,6 +32,9 @@ from .tables import corpus_table, fresh_name, saved, whole_text
 WORDS = 5
 PERCENT = 80  # least 100 * intersection / union of linked sets
 
+# Each document keeps how many of its shingles fall on each of this many places, up to 255.
+SPREAD = 256
+
 # The table of common shingles has 2^24 one-byte entries, whatever the corpus.
 COMMON_BITS = 24
 
@@ -56,6 +60,12 @@ def all_shingles(text: str, words: int = WORDS) -> np.ndarray:
     return mixed
 
 
+def _spread(found: np.ndarray) -> bytes:
+    """How many shingles of a set fall on each place, one byte each."""
+    counts = np.bincount((found & np.uint64(SPREAD - 1)).astype("int64"), minlength=SPREAD)
+    return np.minimum(counts, 255).astype("uint8").tobytes()
+
+
 def _prefix_size(n: int) -> int:
     """How many leading shingles of a set of ``n`` must hold one of any similar set's leading ones."""
     return n - -(-PERCENT * n // 100) + 1
@@ -83,7 +93,7 @@ def _common_shingles(docs: DataFrame) -> Broadcast:
 
 
 def _signatures(docs: DataFrame, common: Broadcast) -> DataFrame:
-    """doc_id, n (size of the shingle set), set_hash, prefix (its first shingles, rare ones first) and group_hash.
+    """doc_id, n (size of the shingle set), set_hash, prefix (its first shingles, rare ones first), group_hash and spread.
 
     The group_hash is that of the size and the prefix.
     """
@@ -105,12 +115,13 @@ def _signatures(docs: DataFrame, common: Broadcast) -> DataFrame:
                         [xxhash.xxh3_128_digest(p.tobytes(), len(s)) for p, s in zip(prefixes, sets, strict=True)], pa.binary()
                     ),
                     pa.array(prefixes, pa.list_(pa.int64())),
+                    pa.array([_spread(s) for s in sets], pa.binary()),
                 ],
-                ["doc_id", "n", "set_hash", "group_hash", "prefix"],
+                ["doc_id", "n", "set_hash", "group_hash", "prefix", "spread"],
             )
 
     texts = docs.select("doc_id", whole_text("text"))
-    schema = "doc_id long, n long, set_hash binary, group_hash binary, prefix array<long>"
+    schema = "doc_id long, n long, set_hash binary, group_hash binary, prefix array<long>, spread binary"
     return saved(texts.mapInArrow(sign, schema), "shingle_signatures")
 
 
@@ -142,9 +153,20 @@ def similar(text_a: str, text_b: str) -> bool:
     return both * (100 + PERCENT) >= PERCENT * (len(a) + len(b))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def _spread_apart(spreads_a: pa.Array, spreads_b: pa.Array) -> pa.Array:
+    """At least how many shingles are in only one of two sets, by their spreads."""
+    a, b = (np.frombuffer(b"".join(s.to_pylist()), "uint8").reshape(-1, SPREAD).astype("int16") for s in (spreads_a, spreads_b))
+    return pa.array(np.abs(a - b).sum(1, dtype="int64"))
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, signed: DataFrame) -> DataFrame:
     """The pairs (a, b) of documents whose full sets are similar."""
-    pairs = saved(pairs.select("a", "b"), "shingle_pairs")
+    spreads = signed.select(F.col("doc_id").alias("id"), "n", "spread")
+    first, second = (spreads.toDF(x, f"n_{x}", f"spread_{x}") for x in "ab")
+    apart = F.arrow_udf(_spread_apart, "long")
+    close = _close_enough(apart("spread_a", "spread_b"), F.col("n_a"), F.col("n_b"))
+    near = pairs.select("a", "b").join(first, "a").join(second, "b").where(close)
+    pairs = saved(near.select("a", "b"), "shingle_pairs")
     texts = saved(_texts(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()), "shingle_texts")
 
     @F.arrow_udf("boolean")
@@ -241,7 +263,7 @@ def similar_components(docs: DataFrame) -> DataFrame:
     groups = classes.groupBy("group_hash").agg(F.min("id").alias("group_id"))
     grouped = classes.join(groups, "group_hash").select("id", "n", "group_id")
     inside = grouped.where("id != group_id").select(F.col("group_id").alias("a"), F.col("id").alias("b"))
-    links = saved(_verified(inside, docs), "links")
+    links = saved(_verified(inside, docs, signed), "links")
     # a member that isn't similar to its group's first stands alone from here on
     alike = links.select(F.col("b").alias("id"), F.col("a").alias("first"))
     members = saved(
@@ -260,7 +282,7 @@ def similar_components(docs: DataFrame) -> DataFrame:
     roots = connected(links)
     for order in (F.col("id"), -F.col("id")):
         pairs = _pivot_pairs(_with_roots(entries, roots), order)
-        links = saved(links.unionByName(_verified(pairs, docs)), "links")
+        links = saved(links.unionByName(_verified(pairs, docs, signed)), "links")
         roots = connected(links)
 
     # what is still apart is compared in full, member by member
@@ -271,7 +293,7 @@ def similar_components(docs: DataFrame) -> DataFrame:
         member.select(F.col("group_id").alias("b"), F.col("id").alias("member_b")), "b"
     )
     pairs = expanded.select(F.col("member_a").alias("a"), F.col("member_b").alias("b"))
-    roots = connected(links.unionByName(_verified(pairs, docs)))
+    roots = connected(links.unionByName(_verified(pairs, docs, signed)))
 
     class_roots = _with_roots(classes, roots).select("set_hash", "root")
     return signed.join(class_roots, "set_hash", "left").select(
