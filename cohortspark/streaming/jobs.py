@@ -8,7 +8,8 @@ Late and repeated rows are handled by keyed state (no watermark: a row may
 arrive arbitrarily late, and per-key state stays one row per key).
 
 ``*_stream(spark, data_dir)`` run one available-now pass over the tables of
-``data_dir`` into a fresh run folder and return the stored result.
+``data_dir`` and return the stored result.  If such a run stops, the next one goes
+on with its checkpoint.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from ..functions.patient import PATIENT_KEY, in_period, synthetic_patient_id
 from ..operators import cohort, indications, pasc
 from ..plans.study import Study, StudyParams
 from ..sources import codesets
-from ..sources.storage import run_dir
+from ..sources.storage import resumable_run
 from ..sources.tables import Tables
 from .core import (
     BATCH,
@@ -60,14 +61,14 @@ def upkeep_index_all(labs: DataFrame, diagnosis: DataFrame, prescribing: DataFra
 def index_all_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indications kept current from streamed labs, diagnoses and prescriptions."""
     t = Tables(spark, data_dir)
-    base = run_dir(spark, "index_all_stream")
-    out = upkeep_index_all(
-        stream_from_data_dir(spark, data_dir, "lab_result_cm"),
-        stream_from_data_dir(spark, data_dir, "diagnosis"),
-        stream_from_data_dir(spark, data_dir, "prescribing"),
-        t.covid_tests, t.code_sets, f"{base}/table", f"{base}/checkpoint",
-    )
-    return out.select(*indications.INDICATION_COLUMNS)
+    with resumable_run(spark, "index_all_stream", data_dir) as base:
+        out = upkeep_index_all(
+            stream_from_data_dir(spark, data_dir, "lab_result_cm"),
+            stream_from_data_dir(spark, data_dir, "diagnosis"),
+            stream_from_data_dir(spark, data_dir, "prescribing"),
+            t.covid_tests, t.code_sets, f"{base}/table", f"{base}/checkpoint",
+        )
+        return out.select(*indications.INDICATION_COLUMNS)
 
 
 # --------------------------------------------------------------------------
@@ -88,10 +89,10 @@ def upkeep_dedupe(diagnosis: DataFrame, out_path: str, checkpoint: str, key: str
 
 def diagnosis_stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diagnoses loaded from a stream so that each diagnosis id lands once."""
-    base = run_dir(spark, "diagnosis_stream_dedupe")
-    out = upkeep_dedupe(stream_from_data_dir(spark, data_dir, "diagnosis"), f"{base}/table", f"{base}/checkpoint")
-    return out.select("diagnosisid", "site", "patid", "encounterid", "enc_type", "admit_date", "dx", "dx_type",
-                      "dx_source", "raw_dx")
+    with resumable_run(spark, "diagnosis_stream_dedupe", data_dir) as base:
+        out = upkeep_dedupe(stream_from_data_dir(spark, data_dir, "diagnosis"), f"{base}/table", f"{base}/checkpoint")
+        return out.select("diagnosisid", "site", "patid", "encounterid", "enc_type", "admit_date", "dx", "dx_type",
+                          "dx_source", "raw_dx")
 
 
 # --------------------------------------------------------------------------
@@ -130,8 +131,8 @@ def read_profile(spark: SparkSession, out_path: str) -> DataFrame:
 
 def extract_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-site diagnosis rows and distinct patients from a stream."""
-    base = run_dir(spark, "extract_profile_stream")
-    return upkeep_profile(stream_from_data_dir(spark, data_dir, "diagnosis"), f"{base}/table", f"{base}/checkpoint")
+    with resumable_run(spark, "extract_profile_stream", data_dir) as base:
+        return upkeep_profile(stream_from_data_dir(spark, data_dir, "diagnosis"), f"{base}/table", f"{base}/checkpoint")
 
 
 # --------------------------------------------------------------------------
@@ -171,9 +172,9 @@ def read_index_events(spark: SparkSession, out_path: str) -> DataFrame:
 
 def index_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort patient's index event, corrected as earlier indications arrive late."""
-    base = run_dir(spark, "index_event_stream")
-    return upkeep_index_events(stream_from_data_dir(spark, data_dir, "index_all"), f"{base}/table",
-                               f"{base}/checkpoint")
+    with resumable_run(spark, "index_event_stream", data_dir) as base:
+        return upkeep_index_events(stream_from_data_dir(spark, data_dir, "index_all"), f"{base}/table",
+                                   f"{base}/checkpoint")
 
 
 # --------------------------------------------------------------------------
@@ -217,13 +218,13 @@ def read_onsets(spark: SparkSession, out_path: str) -> DataFrame:
 def pasc_onset_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """New post-acute conditions kept current as diagnoses stream in, withdrawn when disqualified."""
     study = Study(Tables(spark, data_dir), PARAMS)
-    base = run_dir(spark, "pasc_onset_stream")
-    definition = codesets.pasc_definition(study.tables.pasc_definition, PARAMS.stringent)
-    return upkeep_onsets(
-        stream_from_data_dir(spark, data_dir, "diagnosis"), study.index().select(*PATIENT_KEY, "syn_pt_id",
-                                                                                 "index_date"),
-        definition, f"{base}/table", f"{base}/checkpoint",
-    )
+    with resumable_run(spark, "pasc_onset_stream", data_dir) as base:
+        definition = codesets.pasc_definition(study.tables.pasc_definition, PARAMS.stringent)
+        return upkeep_onsets(
+            stream_from_data_dir(spark, data_dir, "diagnosis"), study.index().select(*PATIENT_KEY, "syn_pt_id",
+                                                                                     "index_date"),
+            definition, f"{base}/table", f"{base}/checkpoint",
+        )
 
 
 __all__ = [

@@ -249,11 +249,34 @@ def test_profile_counts_rows_and_patients(spark):
     assert got == {("aaa", 2, 1, 1), ("bbb", 1, 1, 1), ("ccc", 1, 1, 1), (None, 4, 3, 3)}
 
 
-def test_a_saved_extract_comes_back_whole(spark, small_dir):
-    back = extract.saved_table_scan_job(spark, small_dir)
-    table = Tables(spark, small_dir).demographic
-    assert back.count() == table.count() and dict(back.dtypes)["birth_date"] == "date"
-    assert back.where("birth_date IS NOT NULL").count() == table.where("birth_date IS NOT NULL").count()
+def test_saved_site_tables_come_back_whole(spark, small_dir):
+    table = Tables(spark, small_dir).diagnosis
+    want = extract.conform_site(table, "")
+    for _ in range(2):  # a second run replaces the first
+        back = extract.saved_table_scan_job(spark, small_dir).select(*want.columns)
+        assert dict(back.dtypes) == dict(want.dtypes)
+        assert back.exceptAll(want).isEmpty() and back.count() == table.count()
+    assert back.where("raw_dx = ''").count() == table.where("raw_dx = ''").count()
+
+
+def test_prescriptions_survive_csv_exactly(spark, tmp_path):
+    names = ["a,b", 'say "x"', "back\\slash\\", "two\nlines", "win\r\nlines", " padded ", "007", "#1", "", None, '"', "'", "\\\""]
+    table = spark.createDataFrame(
+        [("aaa" if i % 2 else "bbb", str(i), i, "2021-02-30" if i % 3 else "2021-02-03", n) for i, n in enumerate(names)],
+        "site string, patid string, prescribingid long, rx_start_date string, raw_rx_med_name string",
+    )
+
+    def reader(site):
+        if site == "ccc":
+            raise IOError("connection refused")  # a made-up outage
+        return table.filter(f"site = '{site}'")
+
+    for _ in range(2):
+        back = extract.extract_per_site_csv(spark, ["aaa", "bbb", "ccc"], reader, str(tmp_path)).collect()
+        assert {r.prescribingid: r.raw_rx_med_name for r in back} == {i: n or None for i, n in enumerate(names)}
+        assert len(back) == len(names)
+    assert {r.rx_start_date for r in back} == {dt.date(2021, 2, 3), None}
+    assert back[0].syn_pt_id.startswith(back[0].site)
 
 
 def test_the_site_scan_leaves_no_views(spark, small_dir):

@@ -4,6 +4,7 @@ import os
 import subprocess
 import sys
 import textwrap
+import uuid
 
 import pytest
 
@@ -50,3 +51,19 @@ def test_only_missing_data_counts_as_not_stored(spark, tmp_path):
     assert storage.read_if_stored(spark, str(empty)) is None
     with pytest.raises(Exception, match="(?i)parquet|footer"):
         storage.read_if_stored(spark, str(text))
+
+
+def test_a_stopped_run_is_continued_and_an_ended_one_is_not(spark):
+    from cohortspark.sources.storage import resumable_run
+
+    data = f"/made-up/{uuid.uuid4().hex}"  # no such folder; only its name counts
+    folders = []
+    with pytest.raises(OSError), resumable_run(spark, "job", data) as folder:
+        folders.append(folder)
+        raise OSError("the cluster went away")
+    for _ in range(2):
+        with resumable_run(spark, "job", data) as folder:
+            folders.append(folder)
+    with resumable_run(spark, "job", f"{data}/other") as folder:
+        folders.append(folder)
+    assert folders[0] == folders[1] and len(set(folders)) == 3

@@ -122,3 +122,24 @@ def test_streams_read_a_table_of_several_files(spark, small_dir, tmp_path):
     spark.read.parquet(f"{small_dir}/diagnosis.parquet").repartition(3).write.parquet(f"{folder}/diagnosis.parquet")
     several = sj.diagnosis_stream_dedupe(spark, folder)
     assert several.count() == sj.diagnosis_stream_dedupe(spark, small_dir).count() > 0
+
+
+def test_a_stopped_stream_job_goes_on_with_its_checkpoint(spark, small_dir, tmp_path, monkeypatch):
+    folder = str(tmp_path / "tables")
+    os.makedirs(folder)
+    for name in os.listdir(small_dir):
+        os.symlink(os.path.join(small_dir, name), os.path.join(folder, name))
+    write, batches = sj.write_batch, []
+
+    def failing(df, path, batch_id):
+        batches.append(path)
+        if len(batches) == 2:
+            raise OSError("the disk is full")  # made up, after the first of two tables of the batch
+        write(df, path, batch_id)
+
+    monkeypatch.setattr(sj, "write_batch", failing)
+    with pytest.raises(Exception, match="the disk is full"):
+        sj.extract_profile_stream(spark, folder)
+    got = sj.extract_profile_stream(spark, folder)
+    assert collect_sorted(got) == collect_sorted(sj.extract_profile_stream(spark, small_dir))
+    assert batches[0] == batches[2]
