@@ -5,7 +5,7 @@
     python -m cohortspark pasc_all /data/cdm --out /data/results/pasc_all
     python -m cohortspark csv_sink_job /data/cdm --rows 5
 
-A job is any function ``(spark, data_dir) -> DataFrame`` of ``cohortspark.plans.jobs``,
+A job is any function ``(spark, data_dir) -> DataFrame`` of ``cohortspark.plans.jobs``, ``cohortspark.plans.analyses``,
 ``cohortspark.sources.extract`` (names ending in ``_job``) or ``cohortspark.streaming.jobs``.
 The Spark session comes from the environment (``spark-submit`` settings or defaults).
 """
@@ -19,6 +19,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .plans import analyses
 from .plans import jobs as batch_jobs
 from .sources import extract
 from .sources.extract import save_dataset
@@ -35,7 +36,7 @@ def _is_job(fn) -> bool:
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Job name -> function, found by signature in the job modules."""
     found = {}
-    for module in (batch_jobs, stream_jobs):
+    for module in (batch_jobs, analyses, stream_jobs):
         for name, fn in vars(module).items():
             if _is_job(fn) and fn.__module__ == module.__name__:
                 found[name] = fn

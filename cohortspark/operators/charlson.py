@@ -86,10 +86,11 @@ def category_weights(mapping: DataFrame) -> DataFrame:
     return mapping.groupBy("category").agg(F.max_by("score", "priority").alias("score"))
 
 
-def _prefixes(codes: DataFrame) -> DataFrame:
-    """Every prefix of every code (lengths 0..len), for an equi join against prefixes."""
-    every_prefix = F.expr("transform(sequence(0, length(dx)), k -> substring(dx, 1, k))")
-    return codes.withColumn("_prefix", F.explode(every_prefix))
+def _prefixes(codes: DataFrame, mapping: DataFrame) -> DataFrame:
+    """The prefixes of every code that are as long as one in the mapping, for an equi join against these."""
+    lengths = [row[0] for row in mapping.select(F.length("dx_clean")).distinct().dropna().collect()]  # of a code table
+    cut = F.filter(F.array(*map(F.lit, sorted(lengths))).cast("array<int>"), lambda k: k <= F.length("dx"))
+    return codes.withColumn("_prefix", F.explode(F.transform(cut, lambda k: F.substring("dx", F.lit(1), k))))
 
 
 def match_codes(codes: DataFrame, mapping: DataFrame, keys=()) -> DataFrame:
@@ -103,7 +104,7 @@ def match_codes(codes: DataFrame, mapping: DataFrame, keys=()) -> DataFrame:
     keys = list(keys)
     rows = mapping.select(F.col("dx_clean").alias("_prefix"), "priority", "category", "score")
     best = (
-        _prefixes(codes.select(*keys, "dx"))
+        _prefixes(codes.select(*keys, "dx"), mapping)
         .join(rows.select("_prefix", "priority"), "_prefix")
         .groupBy(*keys, "dx")
         .agg(F.min("priority").alias("priority"))

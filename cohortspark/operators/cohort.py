@@ -204,6 +204,21 @@ def eligible_index_rows(index_all: DataFrame, period: StudyPeriod = StudyPeriod(
     )
 
 
+# Patients are hashed to this many places, which bounds what ``near_patients`` broadcasts.
+PATIENT_PLACES = 1 << 20
+
+
+def near_patients(rows: DataFrame, patients: DataFrame) -> DataFrame:
+    """Rows of the given patients, and of a few others, picked before anything is shuffled.
+
+    Only the places that the patients hash to are broadcast, at most 2^20 numbers
+    for a cohort of any size.  An exact join by patient has to follow.
+    """
+    place = F.pmod(F.xxhash64(*PATIENT_KEY), F.lit(PATIENT_PLACES)).cast("int")
+    places = patients.select(place.alias("_place")).distinct()
+    return rows.withColumn("_place", place).join(F.broadcast(places), "_place", "left_semi").drop("_place")
+
+
 def cohort_extract(table: DataFrame, index_all: DataFrame, period: StudyPeriod = StudyPeriod()) -> DataFrame:
     """Rows of ``table`` whose patient has any in-period indication.
 

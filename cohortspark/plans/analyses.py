@@ -11,12 +11,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.demographics import age_group, age_years
 from ..functions.patient import PATIENT_KEY, as_date
 from ..operators import cohort, comparison, controls, indications, pasc
 from ..operators.cooccurrence import cooccurrence
 from ..operators.regression import fit_logistic
 from ..operators.survival import cumulative_incidence
-from ..sources.storage import run_dir, save_parquet
+from ..sources.extract import index_all_refresh
+from ..sources.schema import TABLE_SCHEMAS, require_columns
+from ..sources.storage import job_dir, run_dir, save_parquet
 from ..sources.tables import Tables
 from .study import Study, StudyParams
 
@@ -111,3 +114,50 @@ def pasc_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of new conditions in the same index patients, with their lift over chance."""
     study = Study(Tables(spark, data_dir), PARAMS)
     return cooccurrence(study.pasc_all(), study.index().count())
+
+
+RAW_TABLES = [
+    "lab_result_cm", "diagnosis", "prescribing", "covid_tests", "code_sets", "demographic", "pasc_definition", "charlson_mapping",
+]
+
+
+def patient_demographics(study: Study) -> DataFrame:
+    """One row per patient: earliest birth date, and sex and race-ethnicity where all their rows agree on a label."""
+
+    def agreed(label: str):
+        return F.when(F.min(label) == F.max(label), F.min(label)).alias(label)
+
+    return study.demographics().groupBy(*PATIENT_KEY).agg(
+        F.min("birth_date").alias("birth_date"), agreed("sex"), agreed("race_ethnicity")
+    )
+
+
+def raw_records_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The study from the sites' raw records alone: one row per COVID-19 index patient.
+
+    The indications are rebuilt from labs, diagnoses and prescriptions, whatever
+    the sites have stored.  Missing columns fail the study before anything runs.
+    The indications, the index table and the result are saved in one folder,
+    which a rerun replaces.
+    """
+    raw = Tables(spark, data_dir)
+    for name in RAW_TABLES:
+        require_columns(raw.get(name), [column for column, _ in TABLE_SCHEMAS[name]], name)
+    folder = job_dir(spark, "raw_records_study", data_dir)
+    rebuilt = index_all_refresh(raw, f"{folder}/index_all")
+    study = Study(raw.replacing(index_all=rebuilt), PARAMS, workdir=folder)
+    onsets = study.pasc_all().groupBy(*PATIENT_KEY).agg(
+        F.count(F.lit(1)).alias("n_new_categories"), F.min("days_incidence").alias("first_onset_days")
+    )
+    patients = (
+        study.index()
+        .join(study.charlson_cohort_scores().select(*PATIENT_KEY, "CCI_score"), PATIENT_KEY)
+        .join(onsets, PATIENT_KEY, "left")
+        .join(patient_demographics(study), PATIENT_KEY, "left")
+        .select(
+            "site", "syn_pt_id", "index_date", "index_type", "sex", "race_ethnicity",
+            age_group(age_years("birth_date", F.col("index_date"))).alias("age_group"),
+            "CCI_score", F.coalesce("n_new_categories", F.lit(0)).alias("n_new_categories"), "first_onset_days",
+        )
+    )
+    return save_parquet(patients, f"{folder}/patients")

@@ -295,8 +295,10 @@ def index_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dated diagnosis of an index patient with its signed offset from the index date."""
     study = _study(spark, data_dir)
     dx = study.tables.diagnosis.filter(F.col("patid").isNotNull() & F.col("admit_date").isNotNull())
-    # Repeats collapse before the patient join, so a hot patient arrives deduplicated.
-    rows = pasc.with_offsets(dx.select(*PATIENT_KEY, "dx", "admit_date").distinct(), study.index())
+    # Other patients' diagnoses leave before the shuffle, and repeats collapse before the
+    # patient join, so a hot patient arrives deduplicated.
+    dx = cohort.near_patients(dx.select(*PATIENT_KEY, "dx", "admit_date"), study.index())
+    rows = pasc.with_offsets(dx.distinct(), study.index())
     return rows.select(
         "syn_pt_id", "index_date", "dx", "admit_date", "days_from_index",
         (-F.col("days_from_index")).cast("int").alias("index_to_admit"),

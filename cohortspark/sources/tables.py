@@ -43,6 +43,12 @@ class Tables:
             self._cache[name] = read_table(self.spark, self.data_dir, name, self.renames.get(name))
         return self._cache[name]
 
+    def replacing(self, **tables: DataFrame) -> Tables:
+        """The same tables, with others in the place of those named; the folder isn't read for these."""
+        other = Tables(self.spark, self.data_dir, self.renames)
+        other._cache = self._cache | {name: declared(df, name) for name, df in tables.items()}
+        return other
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)

@@ -104,3 +104,11 @@ def test_the_wide_category_table_holds_every_weight(spark, small_dir):
     wide = [row.asDict() for row in jobs.charlson_category_matrix(spark, small_dir).collect()]
     cells = {(row["syn_pt_id"], c): v for row in wide for c, v in row.items() if c != "syn_pt_id" and v is not None}
     assert cells == long_form
+
+
+def test_a_very_long_code_matches_by_its_start(spark):
+    mapping = spark.createDataFrame(
+        [(1, "Cancer", "C80", 6), (2, "Heart", "I21", 1)], "priority int, category string, dx_clean string, score int"
+    )
+    codes = spark.createDataFrame([("I21." + "9" * 200_000,), ("C8",), ("",)], "dx string")  # a made-up dirty code
+    assert [(len(r.dx), r.category) for r in charlson.match_codes(codes, mapping).collect()] == [(200_004, "Heart")]

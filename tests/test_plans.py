@@ -27,6 +27,13 @@ def test_diagnosis_scan_is_pruned_and_filtered(spark, small_dir):
     assert "raw_dx" not in text  # unused wide column never read
 
 
+def test_diagnoses_of_other_patients_leave_before_the_shuffle(spark, small_dir):
+    lines = plan_of(jobs.index_offsets(spark, small_dir)).splitlines()
+    scan = next(i for i, line in enumerate(lines) if "FileScan parquet" in line and "admit_date" in line)
+    above = [line for line in reversed(lines[:scan]) if "Join" in line or "hashpartitioning" in line]
+    assert "LeftSemi" in above[0], above[:3]
+
+
 @pytest.mark.parametrize("job", [jobs.pasc_all, jobs.charlson_index, jobs.pre_index_diagnoses, jobs.index_offsets],
                          ids=lambda j: j.__name__)
 def test_diagnoses_are_reduced_before_the_patient_shuffle(spark, data_root, job):
