@@ -17,7 +17,7 @@ BITS = 24  # 2^24 bits are 2 MiB
 def bit_filter(rows: DataFrame, hashed: Column) -> Broadcast:
     """Filter for the 64-bit hashes in a column, by their leading bits."""
     places = rows.select(F.shiftrightunsigned(hashed, 64 - BITS).cast("int").alias("place")).distinct()
-    at = places.toPandas()["place"].to_numpy("int64")  # at most one row per bit
+    at = places.toArrow()["place"].to_numpy().astype("int64")  # at most one row per bit
     bits = np.zeros(1 << (BITS - 3), "uint8")
     np.bitwise_or.at(bits, at >> 3, (1 << (at & 7)).astype("uint8"))
     return rows.sparkSession.sparkContext.broadcast(bits.tobytes())

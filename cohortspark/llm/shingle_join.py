@@ -86,9 +86,9 @@ def _common_shingles(docs: DataFrame) -> Broadcast:
             yield pa.RecordBatch.from_arrays([pa.array(slots[often].astype("int32")), pa.array(counts[often])], ["slot", "n"])
 
     counts = docs.select(whole_text("text").alias("text")).mapInArrow(repeated, "slot int, n long")
-    levels = counts.groupBy("slot").agg(F.ceil(F.log2(F.sum("n").cast("double"))).cast("byte").alias("level")).toPandas()
+    levels = counts.groupBy("slot").agg(F.ceil(F.log2(F.sum("n").cast("double"))).cast("byte").alias("level")).toArrow()
     table = np.zeros(1 << COMMON_BITS, "uint8")  # at most one row per entry
-    table[levels["slot"]] = levels["level"]
+    table[levels["slot"].to_numpy()] = levels["level"].to_numpy()
     return docs.sparkSession.sparkContext.broadcast(table.tobytes())
 
 
@@ -165,7 +165,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, signed: DataFrame) -> DataFrame
     first, second = (spreads.toDF(x, f"n_{x}", f"spread_{x}") for x in "ab")
     apart = F.arrow_udf(_spread_apart, "long")
     close = _close_enough(apart("spread_a", "spread_b"), F.col("n_a"), F.col("n_b"))
-    near = pairs.select("a", "b").join(first, "a").join(second, "b").where(close)
+    # the hint keeps spreads of many documents off the driver, however small their files
+    near = pairs.select("a", "b").join(first, "a").join(second.hint("merge"), "b").where(close)
     pairs = saved(near.select("a", "b"), "shingle_pairs")
     texts = saved(_texts(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()), "shingle_texts")
 
