@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from .tables import corpus_table, whole_text
+from .tables import corpus_table, fresh_name, whole_text
 
 
 @dataclass(frozen=True)
@@ -211,21 +211,23 @@ def secret_spans(text: str | Column, limits: dict[int, float]) -> tuple[Column,
     return known, _labelled(random, len(KINDS), CANDIDATE.name)
 
 
-def with_secrets(docs: DataFrame, limits: dict[int, float], text: str = "text") -> DataFrame:
-    """Add ``known_secrets`` and ``secrets``: sorted spans of the known forms, and of all findings.
+def with_secrets(
+    docs: DataFrame, limits: dict[int, float], text: str = "text", names: tuple[str, str] = ("known_secrets", "secrets")
+) -> DataFrame:
+    """Add two columns: sorted spans of the known forms, and of all findings.
 
     A random token that overlaps a known secret is not listed again.  A null
-    or empty text has no spans.
+    or empty text has no spans.  Columns that have one of the ``names`` are replaced.
     """
     known, added = secret_spans(text, limits)
     # the spans are found once and then compared, so each step is a column of its own
-    found = docs.withColumn("found_secrets", F.explode(F.array(F.struct(known.alias("known"), added.alias("added")))))
-    known, added = F.col("found_secrets.known"), F.col("found_secrets.added")
+    both = fresh_name(docs, "found_secrets")
+    found = docs.withColumn(both, F.explode(F.array(F.struct(known.alias("known"), added.alias("added")))))
+    known, added = F.col(f"{both}.known"), F.col(f"{both}.added")
     new = F.filter(added, lambda a: ~F.exists(known, lambda k: (k.start < a.end) & (a.start < k.end)))
     return (
-        found.withColumn("known_secrets", known)
-        .withColumn("secrets", F.array_sort(F.concat(known, new)))
-        .drop("found_secrets")
+        found.withColumns({names[0]: known, names[1]: F.array_sort(F.concat(known, new))})
+        .drop(both)
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import BinaryType, StringType
 from pyspark.sql.window import Window
 
 from ..sources.storage import run_dir
-from .tables import corpus_table, saved, whole_text
+from .tables import corpus_table, fresh_name, saved, whole_text
 
 # Extra bits looked at in one pass, beyond those that even shards would need.
 SPARE_BITS = 4
@@ -75,12 +75,13 @@ def shard_directory(items: DataFrame, max_bytes: int) -> Directory:
 def place(rows: DataFrame, hashed: Column, directory: Directory) -> DataFrame:
     """Add ``shard`` (the hash prefix; empty if one shard holds all), ``shard_bytes`` and ``shard_rows`` to every row."""
     added = ["shard", "shard_bytes", "shard_rows"]
-    columns = [c for c in rows.columns if c not in added]
+    columns = [c for c in rows.columns if c.lower() not in added]
     found = rows.select(*columns)
-    for i, (bits, cells) in enumerate(directory):
-        cells = cells.select(F.col("cell").alias(f"cell_{i}"), F.struct(*added).alias(f"shard_{i}"))
-        found = found.join(cells, _prefix(hashed, bits) == F.col(f"cell_{i}"), "left")
-    shard = F.coalesce(*(F.col(f"shard_{i}") for i in range(len(directory))))
+    names = [(fresh_name(rows, f"cell_{i}"), fresh_name(rows, f"shard_{i}")) for i in range(len(directory))]
+    for (bits, cells), (cell, shard) in zip(directory, names, strict=True):
+        cells = cells.select(F.col("cell").alias(cell), F.struct(*added).alias(shard))
+        found = found.join(cells, _prefix(hashed, bits) == F.col(cell), "left")
+    shard = F.coalesce(*(F.col(shard) for _, shard in names))
     return found.select(*columns, *(shard[name].alias(name) for name in added))
 
 

@@ -30,6 +30,8 @@ RECORDS = (
     "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary"
 )
 
+READ_TASKS = 10_000  # most tasks that read archives back; each reads whole files, one after the other
+
 
 def _record_id(page_id: int | None) -> str:
     return f"<urn:page:{'' if page_id is None else page_id}>"
@@ -207,7 +209,9 @@ def read_archives(spark: SparkSession, folder: str, batch_bytes: int = 8 << 20)
                             rows, size = [], 0
                 yield batch(rows)
 
-    return files.repartition("path").mapInArrow(read, RECORDS)
+    # the manifest is small: without a number, Spark would merge its rows into one task
+    tasks = min(max(1, files.count()), READ_TASKS)
+    return files.repartition(tasks, "path").mapInArrow(read, RECORDS)
 
 
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -271,3 +271,22 @@ def test_an_edit_changes_little_of_a_text_without_punctuation(spark):
     rows = spark.createDataFrame([(t, "new " + t[: len(t) * 3 // 4] + prose(1, 300)) for t in texts], "x string, y string")
     near = rows.select(fingerprints.likeness(fingerprints.fingerprint("x"), fingerprints.fingerprint("y"))).collect()
     assert all(r[0] > 0.5 for r in near)
+
+
+def test_columns_with_the_names_of_added_ones_survive(spark):
+    rows = spark.createDataFrame(
+        [(i, prose(i), "kept", "old", "kept") for i in range(40)], "doc_id long, text string, cell_0 string, Shard string, found_secrets string"
+    )
+    placed = sharding.assign_shards(rows, ["doc_id"], F.length("text"), 2000)
+    assert placed.columns == ["doc_id", "text", "cell_0", "found_secrets", "shard", "shard_bytes", "shard_rows"]
+    assert placed.where("cell_0 = 'kept' and shard_bytes <= 2000").count() == 40
+    marked = secret_scan.with_secrets(rows, {}, names=("a", "b"))
+    assert marked.columns == [*rows.columns, "a", "b"] and marked.where("found_secrets = 'kept'").count() == 40
+
+
+def test_archives_are_read_back_by_several_tasks(spark, tmp_path):
+    pages = spark.createDataFrame([(i, f"http://a.b/{i}", prose(i, 400)) for i in range(60)], "page_id long, url string, html string")
+    folder = f"file://{tmp_path}/archives"
+    warc.write_archives(pages, folder, file_bytes=1000, shard_bytes=20_000)
+    back = warc.read_archives(spark, folder).withColumn("task", F.spark_partition_id()).collect()
+    assert len(back) == 60 and len({r.task for r in back}) > 4
