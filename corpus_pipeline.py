@@ -16,7 +16,7 @@ from cohortspark.llm.bpe import RANK_FILE, ByteBpe
 from cohortspark.llm.quality_rules import fit_rules
 from cohortspark.llm.secret_scan import discovery_limits, redacted, with_secrets
 from cohortspark.llm.shingle_join import without_near_copies
-from cohortspark.llm.tables import corpus_table, saved, whole_text
+from cohortspark.llm.tables import corpus_table, fresh_name, saved, whole_text
 from cohortspark.llm.templates import without_benchmark
 
 
@@ -38,11 +38,12 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark and correct ``n_chars``; every document stays."""
-    found = with_secrets(docs, discovery_limits(docs))
-    text = F.when(F.size("secrets") > 0, redacted("text", "secrets")).otherwise(F.col("text"))
+    known, secrets = fresh_name(docs, "known_secrets"), fresh_name(docs, "secrets")
+    found = with_secrets(docs, discovery_limits(docs), names=(known, secrets))
+    text = F.when(F.size(secrets) > 0, redacted("text", secrets)).otherwise(F.col("text"))
     changed = found.withColumn("text", text)
     if "n_chars" in docs.columns:
-        n_chars = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        n_chars = F.when(F.size(secrets) > 0, F.length("text")).otherwise(F.col("n_chars"))
         changed = changed.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType))
     return changed.select(*docs.columns)
 
