@@ -26,6 +26,13 @@ class LogisticFit:
     def odds_ratios(self) -> dict[str, float]:
         return {term: float(np.exp(value)) for term, value in self.coefficients.items()}
 
+    def chance(self) -> Column:
+        """The predicted chance of the outcome, over rows with the covariates' columns."""
+        score = F.lit(0.0)
+        for term, value in self.coefficients.items():
+            score = score + value * (F.lit(1.0) if term == INTERCEPT else F.col(term))
+        return 1 / (1 + F.exp(-score))
+
 
 def fit_logistic(
     observations: DataFrame, outcome: str, covariates: Sequence[str], penalty: float = 1.0,

@@ -27,6 +27,10 @@ def duckdb_rows(data_dir: str, sql: str):
 def _norm(v):
     if isinstance(v, bool) or v is None:
         return v
+    if isinstance(v, dict):  # DuckDB's structs
+        v = tuple(v.values())
+    if isinstance(v, list | tuple):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
