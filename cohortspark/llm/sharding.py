@@ -8,6 +8,7 @@ shards that grew and leaves the others alone.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from .tables import corpus_table, fresh_name, saved, whole_text
 
 # Extra bits looked at in one pass, beyond those that even shards would need.
 SPARE_BITS = 4
+# Tasks that write shards take about one shard's limit each, but more where this many tasks wouldn't do.
+MAX_TASKS = 20_000
 
 
 def _prefix(hashed: str | Column, bits: int | Column) -> Column:
@@ -67,14 +70,36 @@ def shard_directory(items: DataFrame, max_bytes: int) -> Directory:
         directory.append((bits, chosen.where("fits").drop("fits")))
         too_large = chosen.where("not fits").select("cell")
         if bits == 64 or too_large.isEmpty():
-            return directory
+            return _with_tasks(directory, max_bytes)
         waiting = waiting.join(too_large, _prefix("hashed", bits) == F.col("cell"), "left_semi")
         depth = bits + 1
 
 
+def _with_tasks(directory: Directory, max_bytes: int) -> Directory:
+    """Give every shard a ``shard_task``: shards next to each other go to one task until it has its share of the bytes."""
+    shards = reduce(DataFrame.unionByName, [cells.select("shard", "shard_bytes").distinct() for _, cells in directory])
+    total = shards.agg(F.sum("shard_bytes")).first()[0] or 0
+    share = max(max_bytes, math.ceil(total / MAX_TASKS))
+    earlier = F.sum("shard_bytes").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
+    task = F.floor(F.coalesce(earlier, F.lit(0)) / share).cast("int")
+    tasks = saved(shards.select("shard", task.alias("shard_task")), "shard_tasks")
+    return [(bits, cells.join(tasks, "shard")) for bits, cells in directory]
+
+
+def by_task(rows: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Placed rows, each in the partition of its ``shard_task``; ``tasks`` is any table with all task numbers."""
+    last = tasks.agg(F.max("shard_task")).first()[0] or 0
+    return rows.repartitionById(last + 1, "shard_task")
+
+
 def place(rows: DataFrame, hashed: Column, directory: Directory) -> DataFrame:
-    """Add ``shard`` (the hash prefix; empty if one shard holds all), ``shard_bytes`` and ``shard_rows`` to every row."""
-    added = ["shard", "shard_bytes", "shard_rows"]
+    """Add where every row belongs.
+
+    The columns are ``shard`` (the hash prefix; empty if one shard holds all),
+    ``shard_bytes``, ``shard_rows`` and ``shard_task``, which shares the shards out
+    evenly among tasks.
+    """
+    added = ["shard", "shard_bytes", "shard_rows", "shard_task"]
     columns = [c for c in rows.columns if c.lower() not in added]
     found = rows.select(*columns)
     names = [(fresh_name(rows, f"cell_{i}"), fresh_name(rows, f"shard_{i}")) for i in range(len(directory))]
@@ -100,7 +125,7 @@ def assign_shards(rows: DataFrame, keys: list[str], row_bytes: Column, max_bytes
 
 def write_shards(rows: DataFrame, path: str) -> DataFrame:
     """Write assigned rows, with all their columns, as one folder per shard, and return a scan of them."""
-    rows.repartition("shard").write.partitionBy("shard").parquet(path)
+    by_task(rows, rows).write.partitionBy("shard").parquet(path)
     # the schema keeps shards such as 0110 from being read as numbers; the empty prefix is stored as null
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.withColumn("shard", F.coalesce("shard", F.lit(""))).select(*rows.columns)

@@ -15,6 +15,7 @@ import hashlib
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyarrow import fs
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.storage import run_dir
-from .sharding import place, shard_directory
+from .sharding import by_task, place, shard_directory
 from .tables import corpus_table, saved, whole_text
 
 MANIFEST = "path string, shard string, records long, compressed_bytes long, first_id long, last_id long"
@@ -132,7 +133,8 @@ def write_archives(
     directory = shard_directory(index.select(scaled(F.col("page_id")).alias("hashed"), "bytes"), shard_bytes)
     # a revisit's note travels to its page by key order, so the payloads move only once
     rows = pages.unionByName(revisits, allowMissingColumns=True)
-    placed = place(rows, scaled(F.col("page_id")), directory).repartition("shard")
+    tasks = reduce(DataFrame.unionByName, [cells.select("shard_task") for _, cells in directory])
+    placed = by_task(place(rows, scaled(F.col("page_id")), directory), tasks)
     ordered = placed.sortWithinPartitions("shard", "page_id", F.col("payload").isNotNull(), "payload", "url")
     fs.FileSystem.from_uri(folder)[0].create_dir(fs.FileSystem.from_uri(folder)[1])
 

@@ -119,6 +119,17 @@ def test_shards_fit_unless_they_hold_one_key(spark):
     assert not any(a.shard != b.shard and a.shard.startswith(b.shard) for a in shards for b in shards)
 
 
+def test_tasks_get_even_shares_of_the_shards(spark):
+    rows = spark.range(3000).withColumn("size", F.when(F.col("id") == 7, 5000).otherwise(F.col("id") % 90))
+    placed = sharding.assign_shards(rows, ["id"], F.col("size"), 2000)
+    parts = sharding.by_task(placed, placed).withColumn("part", F.spark_partition_id())
+    sizes = [r["size"] for r in parts.groupBy("part").agg(F.sum("size").alias("size")).collect()]
+    # a task takes up its share and at most one shard more: 2000, or the one large key
+    assert len(sizes) >= 30 and max(sizes) <= 2000 + 5000 and sorted(sizes)[-2] <= 2000 + 2000
+    assert parts.where("part != shard_task").isEmpty()
+    assert parts.groupBy("shard").agg(F.countDistinct("part").alias("n")).where("n > 1").isEmpty()
+
+
 def test_sharding_an_empty_table(spark):
     assert sharding.assign_shards(spark.range(0), ["id"], F.lit(1), 10).count() == 0
 
@@ -278,7 +289,7 @@ def test_columns_with_the_names_of_added_ones_survive(spark):
         [(i, prose(i), "kept", "old", "kept") for i in range(40)], "doc_id long, text string, cell_0 string, Shard string, found_secrets string"
     )
     placed = sharding.assign_shards(rows, ["doc_id"], F.length("text"), 2000)
-    assert placed.columns == ["doc_id", "text", "cell_0", "found_secrets", "shard", "shard_bytes", "shard_rows"]
+    assert placed.columns == ["doc_id", "text", "cell_0", "found_secrets", "shard", "shard_bytes", "shard_rows", "shard_task"]
     assert placed.where("cell_0 = 'kept' and shard_bytes <= 2000").count() == 40
     marked = secret_scan.with_secrets(rows, {}, names=("a", "b"))
     assert marked.columns == [*rows.columns, "a", "b"] and marked.where("found_secrets = 'kept'").count() == 40
