@@ -83,7 +83,8 @@ def _with_tasks(directory: Directory, max_bytes: int) -> Directory:
     earlier = F.sum("shard_bytes").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
     task = F.floor(F.coalesce(earlier, F.lit(0)) / share).cast("int")
     tasks = saved(shards.select("shard", task.alias("shard_task")), "shard_tasks")
-    return [(bits, cells.join(tasks, "shard")) for bits, cells in directory]
+    # saved, so that Spark knows their size before it plans how the rows meet them
+    return [(bits, saved(cells.join(tasks, "shard"), "shard_directory")) for bits, cells in directory]
 
 
 def by_task(rows: DataFrame, tasks: DataFrame) -> DataFrame:
