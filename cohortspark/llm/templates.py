@@ -4,6 +4,10 @@ Texts are reduced to templates: numbers, names and units become typed
 placeholders.  Windows of template tokens are hash-joined between benchmark and
 documents, and a match counts if the values behind the placeholders map
 consistently from the question to the document.
+
+A window of placeholders alone, such as a row of numbers, reads the same in every
+table of figures.  So it is known by its values instead, and tells only whether
+a copy is verbatim, unless the question has nothing but such windows.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .bit_filter import bit_filter, passes
@@ -28,7 +32,7 @@ UNITS = (
 ).split()
 
 WINDOW = 8
-_WINDOWS = "hash long, at int, slots array<string>, names_first boolean"
+_WINDOWS = "hash long, at int, slots array<string>, names_first boolean, bare boolean"
 
 # What a character is, as bits.
 _LETTER, _UPPER, _LOWER, _DIGIT, _STOP, _APOSTROPHE, _JOINER, _CURRENCY, _PERCENT = (1 << i for i in range(9))
@@ -120,8 +124,10 @@ def _parts(text: str) -> Iterator[tuple[int, str]]:
         at = end
 
 
-def template(text: str) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Hashes of a text's template tokens, and the span (start, end) behind each: empty for ordinary words.
+def template(text: str) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """Hashes of a text's tokens as written, and its readings as a template.
+
+    A reading has hashes of template tokens, and the span (start, end) behind each: empty for ordinary words.
 
     A name is a capitalised word that doesn't start a sentence and isn't all in
     capitals.  A unit counts only right after a number.  A second reading takes
@@ -138,13 +144,14 @@ def template(text: str) -> list[tuple[np.ndarray, np.ndarray]]:
     number = bits & _DIGIT > 0
     unit = (before & _DIGIT > 0) & ~number
     unit[unit] = np.isin(hashes[unit], _unit_hashes())
+    written = hashes.copy()
     hashes[number], hashes[unit] = _PLACEHOLDERS["number"], _PLACEHOLDERS["unit"]
     capital = (bits & _UPPER > 0) & ~unit
     readings = []
     for name in (capital & (before & _STOP == 0), capital, np.zeros(len(capital), bool)):
         words = np.where(name, np.uint64(_PLACEHOLDERS["name"]), hashes)
         readings.append((words, np.column_stack([start, np.where(number | unit | name, end, start)])))
-    return readings
+    return written, readings
 
 
 def _windows(words: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -166,6 +173,13 @@ def _windows(words: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return place[kept], number[kept], mixed[kept]
 
 
+def _bare(spans: np.ndarray, of: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Which of the windows that begin at these tokens hold placeholders alone."""
+    ordinary = np.concatenate([[0], np.cumsum(spans[:, 0] == spans[:, 1])])
+    end = np.minimum(first + WINDOW, np.searchsorted(of, of[first], "right"))
+    return ordinary[end] == ordinary[first]
+
+
 def _groups(texts: list[str]) -> Iterator[tuple[int, int]]:
     """Ranges of texts that together have about ``_PART_CHARS`` characters, or are a single longer text."""
     low = size = 0
@@ -180,22 +194,27 @@ def _window_rows(texts: DataFrame, key: str, keep: Broadcast | None = None) -> D
     """Windows of every text: key, hash, at (which window) and slots, the values behind the window's tokens.
 
     A window that reads differently with names at sentence starts has another row, marked ``names_first``, and so has
-    one that reads differently without names.
+    one that reads differently without names.  Windows of placeholders alone have the hash of their values; ``bare``
+    marks all rows of a window whose first reading is such a one.
     ``keep``: a bit filter; windows that don't pass it are left out.
     """
 
     def windows(keys: pa.Array, texts: list[str]) -> list[pa.RecordBatch]:
         joined = "\n".join(texts)  # a line's end also ends a sentence
-        readings = template(joined)
+        written, readings = template(joined)
         of = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), readings[0][1][:, 0], "right")
-        parts, plain = [], None
+        parts, plain, bare = [], None, None
         for reading, (tokens, spans) in enumerate(readings):
             first, at, hashes = _windows(tokens, of)
-            plain = hashes if plain is None else plain
+            valued = _bare(spans, of, first)
+            if valued.any():
+                hashes = np.where(valued, _windows(written, of)[2], hashes)
+            if reading == 0:
+                plain, bare = hashes, valued
             wanted = np.full(len(hashes), True) if reading == 0 else hashes != plain
             if keep is not None:
                 wanted &= passes(keep, hashes)
-            first, at, hashes = first[wanted], at[wanted], hashes[wanted]
+            first, at, hashes, marks = first[wanted], at[wanted], hashes[wanted], bare[wanted]
             slots = [
                 [joined[a:b] for a, b in spans[i : i + WINDOW][of[i : i + WINDOW] == of[i]].tolist()] for i in first.tolist()
             ]
@@ -207,8 +226,9 @@ def _window_rows(texts: DataFrame, key: str, keep: Broadcast | None = None) -> D
                         pa.array(at.astype("int32")),
                         pa.array(slots, pa.list_(pa.string())),
                         pa.array(np.full(len(first), reading == 1)),
+                        pa.array(marks),
                     ],
-                    [key, "hash", "at", "slots", "names_first"],
+                    [key, "hash", "at", "slots", "names_first", "bare"],
                 )
             )
         return parts
@@ -228,23 +248,40 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_share: float =
     One row per pair: doc_id, item_id, share (of the item's template windows
     that the document has) and verbatim (whether all values are the item's
     own, in whatever case).  A pair counts if the share reaches ``min_share`` and each of the
-    item's values stands for one value throughout.  Items without words match
-    nothing.  An item shorter than a window must be a document's whole text.
+    item's values stands for one value throughout.  Windows of placeholders alone
+    have no part in the share; an item that has no others must be verbatim.
+    Items without words or numbers match nothing.  An item shorter than a window
+    must be a document's whole text.  Rows with the same doc_id count as one
+    document.  Rows with the same item_id are versions of one item: its nth window
+    is held if the document has that of any version.
     """
-    items = saved(_window_rows(benchmark.select(F.col("item_id").cast("long"), whole_text("text")), "item_id"), "benchmark_windows")
+    windows = _window_rows(benchmark.select(F.col("item_id").cast("long"), whole_text("text")), "item_id")
+    all_bare = F.min("bare").over(Window.partitionBy("item_id"))
+    items = saved(windows.withColumn("counts", ~F.col("bare") | all_bare), "benchmark_windows")
     keep = bit_filter(items, F.col("hash"))
-    found = _window_rows(docs.select(F.col("doc_id").cast("long"), whole_text("text")), "doc_id", keep)
+    found = _window_rows(docs.select(F.col("doc_id").cast("long"), whole_text("text")), "doc_id", keep).drop("bare")
 
-    sizes = items.groupBy("item_id").agg(F.countDistinct("at").alias("windows"))
+    counted, valued = (F.when(F.col("counts") == kind, F.col("at")) for kind in (True, False))
+    sizes = items.groupBy("item_id").agg(F.countDistinct(counted).alias("windows"), F.countDistinct(valued).alias("rows_of_values"))
     wanted = items.select(
-        "item_id", "hash", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"), F.col("names_first").alias("item_first")
+        "item_id",
+        "hash",
+        "counts",
+        F.col("at").alias("item_at"),
+        F.col("slots").alias("item_slots"),
+        F.col("names_first").alias("item_first"),
     )
     pairs = found.join(wanted, "hash").withColumn("plain", ~(F.col("names_first") | F.col("item_first")))
     # a pair may count by its plain windows alone, or with those that have names at sentence starts
-    plain_at = F.when(F.col("plain"), F.col("item_at"))
+    plain_at = F.when(F.col("plain") & F.col("counts"), F.col("item_at"))
+    counted_at, valued_at = (F.when(F.col("counts") == kind, F.col("item_at")) for kind in (True, False))
     shares = (
         pairs.groupBy("doc_id", "item_id")
-        .agg(F.size(F.collect_set(plain_at)).alias("plain_held"), F.size(F.collect_set("item_at")).alias("held"))
+        .agg(
+            F.size(F.collect_set(plain_at)).alias("plain_held"),
+            F.size(F.collect_set(counted_at)).alias("held"),
+            F.size(F.collect_set(valued_at)).alias("held_values"),
+        )
         .join(sizes, "item_id")
         .where(F.col("held") >= min_share * F.col("windows"))
     )
@@ -253,7 +290,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_share: float =
     plain_low, plain_high = F.col("plain_low"), F.col("plain_high")
     plain_slots = F.when(F.col("plain"), F.col("v.slots"))
     values = (
-        pairs.withColumn("start", F.col("at") - F.col("item_at"))
+        pairs.where("counts")
+        .withColumn("start", F.col("at") - F.col("item_at"))
         .select("doc_id", "item_id", "start", "plain", F.explode(F.arrays_zip("item_slots", "slots")).alias("v"))
         .withColumn("v", F.struct(F.lower("v.item_slots").alias("item_slots"), F.lower("v.slots").alias("slots")))
         .where("v.item_slots != ''")
@@ -281,7 +319,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_share: float =
         "doc_id",
         "item_id",
         (F.when(all_count, F.col("held")).otherwise(F.col("plain_held")) / F.col("windows")).alias("share"),
-        F.coalesce("verbatim", yes).alias("verbatim"),
+        (F.coalesce("verbatim", yes) & (F.col("held_values") == F.col("rows_of_values"))).alias("verbatim"),
     )
 
 

@@ -263,6 +263,18 @@ def test_benchmark_items_are_found_in_other_cases(spark):
     assert {(r.doc_id, r.share, r.verbatim) for r in templates.benchmark_matches(docs, items).collect()} == {(i, 1.0, True) for i in range(3)}
 
 
+def test_rows_of_numbers_match_by_their_values(spark):
+    def row(seed, size=40):
+        return " ".join(str(random.Random(seed + i).randrange(10**6)) for i in range(size))
+
+    question = "Find the mean and the median of these measured values: {} and say which of both is the larger one."
+    texts = [question.format(row(1)), question.format(row(900)), row(5000, 20_000), f"{row(7000, 300)} {row(300)} {row(8000, 300)}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(8, question.format(row(1))), (9, row(300)), (10, "7")], "item_id long, text string")
+    found = {tuple(r) for r in templates.benchmark_matches(docs, items).select("doc_id", "item_id", "verbatim").collect()}
+    assert found == {(0, 8, True), (1, 8, False), (3, 9, True)}
+
+
 @pytest.mark.parametrize("max_bytes", [4000, 1 << 30])
 def test_shards_hold_the_whole_documents(spark, tmp_path, monkeypatch, max_bytes):
     rows = [(i, prose(i, 20) if i % 9 else None, "web") for i in range(200)]
