@@ -173,10 +173,9 @@ def _windows(words: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return place[kept], number[kept], mixed[kept]
 
 
-def _bare(spans: np.ndarray, of: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Which of the windows that begin at these tokens hold placeholders alone."""
+def _bare(spans: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Which of the windows with these tokens hold placeholders alone."""
     ordinary = np.concatenate([[0], np.cumsum(spans[:, 0] == spans[:, 1])])
-    end = np.minimum(first + WINDOW, np.searchsorted(of, of[first], "right"))
     return ordinary[end] == ordinary[first]
 
 
@@ -203,12 +202,13 @@ def _window_rows(texts: DataFrame, key: str, keep: Broadcast | None = None) -> D
         joined = "\n".join(texts)  # a line's end also ends a sentence
         written, readings = template(joined)
         of = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), readings[0][1][:, 0], "right")
+        starts, _, by_value = _windows(written, of)
+        ends = np.minimum(starts + WINDOW, np.searchsorted(of, of[starts], "right"))
         parts, plain, bare = [], None, None
         for reading, (tokens, spans) in enumerate(readings):
             first, at, hashes = _windows(tokens, of)
-            valued = _bare(spans, of, first)
-            if valued.any():
-                hashes = np.where(valued, _windows(written, of)[2], hashes)
+            valued = _bare(spans, starts, ends)
+            hashes = np.where(valued, by_value, hashes)
             if reading == 0:
                 plain, bare = hashes, valued
             wanted = np.full(len(hashes), True) if reading == 0 else hashes != plain
@@ -260,6 +260,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_share: float =
     items = saved(windows.withColumn("counts", ~F.col("bare") | all_bare), "benchmark_windows")
     keep = bit_filter(items, F.col("hash"))
     found = _window_rows(docs.select(F.col("doc_id").cast("long"), whole_text("text")), "doc_id", keep).drop("bare")
+    found = saved(found, "document_windows")  # few of all windows, used twice
 
     counted, valued = (F.when(F.col("counts") == kind, F.col("at")) for kind in (True, False))
     sizes = items.groupBy("item_id").agg(F.countDistinct(counted).alias("windows"), F.countDistinct(valued).alias("rows_of_values"))
