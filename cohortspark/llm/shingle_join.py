@@ -60,6 +60,11 @@ def all_shingles(text: str, words: int = WORDS) -> np.ndarray:
     return mixed
 
 
+def _each(texts: pa.Array) -> Iterator[str]:
+    """Texts one by one, so that a batch of long ones isn't in memory twice."""
+    return (text.as_py() for text in texts)
+
+
 def _spread(found: np.ndarray) -> bytes:
     """How many shingles of a set fall on each place, one byte each."""
     counts = np.bincount((found & np.uint64(SPREAD - 1)).astype("int64"), minlength=SPREAD)
@@ -80,9 +85,10 @@ def _common_shingles(docs: DataFrame) -> Broadcast:
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes = np.concatenate([all_shingles(t) for t in batch.column(0).to_pylist()] or [np.empty(0, "uint64")])
-            slots, counts = np.unique(hashes >> np.uint64(64 - COMMON_BITS), return_counts=True)
-            often = counts > 4 + 2 * len(hashes) / (1 << COMMON_BITS)
+            places = [(all_shingles(t) >> np.uint64(64 - COMMON_BITS)).astype("uint32") for t in _each(batch.column(0))]
+            places = np.concatenate(places or [np.empty(0, "uint32")])
+            slots, counts = np.unique(places, return_counts=True)
+            often = counts > 4 + 2 * len(places) / (1 << COMMON_BITS)
             yield pa.RecordBatch.from_arrays([pa.array(slots[often].astype("int32")), pa.array(counts[often])], ["slot", "n"])
 
     counts = docs.select(whole_text("text").alias("text")).mapInArrow(repeated, "slot int, n long")
@@ -101,7 +107,7 @@ def _signatures(docs: DataFrame, common: Broadcast) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = np.frombuffer(common.value, "uint8")
         for batch in batches:
-            sets = [shingles(t) for t in batch.column(1).to_pylist()]
+            sets = [shingles(t) for t in _each(batch.column(1))]
             prefixes = []
             for found in sets:
                 order = np.lexsort((found, levels[found >> np.uint64(64 - COMMON_BITS)]))
@@ -172,7 +178,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, signed: DataFrame) -> DataFrame
 
     @F.arrow_udf("boolean")
     def linked(texts_a: pa.Array, texts_b: pa.Array) -> pa.Array:
-        return pa.array(map(similar, texts_a.to_pylist(), texts_b.to_pylist()), pa.bool_())
+        return pa.array(map(similar, _each(texts_a), _each(texts_b)), pa.bool_())
 
     first = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     second = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
